@@ -24,9 +24,18 @@ DEFAULT_CONF = {
 _LOCAL_ROOTS: dict[str, str] = {}
 
 
+def _expose_package_to_workers() -> None:
+    """Let local Python workers import this package (a cluster ships it with --py-files)."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        os.environ["PYTHONPATH"] = os.pathsep.join([root] + paths)
+
+
 def build_session(master: str | None = None, app_name: str = "staylens",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the package defaults (caller settings win)."""
+    _expose_package_to_workers()
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
