@@ -112,3 +112,25 @@ SELECT city, snapshot, date, available, total, available::DOUBLE / total AS avai
        (total - available)::BIGINT AS booked
 FROM s WHERE {having}
 """
+
+
+def clean_listings(table: str = "listing_snapshots") -> str:
+    """Typed listings rows, rows with an unparseable rate, score or price left out."""
+    hr, rs = "host_response_rate", "review_scores_rating"
+    return (f"(SELECT city, snapshot, id, host_id, {rate(hr)} AS response_rate, "
+            f"{rate(rs)} AS review_score, {price('price')} AS price, "
+            f"CASE host_is_superhost WHEN 't' THEN true WHEN 'f' THEN false END AS is_superhost, "
+            f"accommodates, room_type, neighbourhood, loaded_at FROM {table} "
+            f"WHERE NOT {rate_bad(hr)} AND NOT {rate_bad(rs)} AND NOT {price_bad('price')})")
+
+
+def listing_nights(table: str = "calendar_days") -> str:
+    """One row per listing night: any available row, largest price, row count."""
+    return (f"(SELECT city, snapshot, listing_id, date, bool_or(is_available) AS any_available, "
+            f"max(price) AS price, count(*) AS rows FROM {calendar_values(table)} "
+            f"GROUP BY city, snapshot, listing_id, date)")
+
+
+def previous_snapshots(table: str) -> str:
+    return (f"(SELECT city, snapshot, lag(snapshot) OVER (PARTITION BY city ORDER BY snapshot) "
+            f"AS previous_snapshot FROM (SELECT DISTINCT city, snapshot FROM {table}))")
