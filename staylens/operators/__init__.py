@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: the data work of every job."""

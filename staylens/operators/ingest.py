@@ -49,7 +49,12 @@ def extract_manifest(pages: DataFrame) -> DataFrame:
     Rows marked 'N/A', rows without a link and rows with an unparseable date
     are skipped; pos numbers the kept rows of the table in page order.
     """
-    rows = _classified(page_table_rows(pages)).filter(F.col("is_city_table"))
+    return manifest_from_rows(page_table_rows(pages))
+
+
+def manifest_from_rows(table_rows: DataFrame) -> DataFrame:
+    """extract_manifest over rows already read from the pages (see :func:`page_table_rows`)."""
+    rows = _classified(table_rows).filter(F.col("is_city_table"))
     tables = rows.select("city", "fetched_at", "page_id", "table_pos").distinct()
     last = tables.groupBy("city").agg(
         F.max(F.struct("fetched_at", "page_id", "table_pos")).alias("t"))

@@ -1,0 +1 @@
+"""Jobs over the stored tables: each is a function of (spark, tables_dir) returning a DataFrame."""
