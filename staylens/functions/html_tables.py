@@ -11,10 +11,12 @@ Everything after that (date parsing, filtering, ranking) is native Spark.
 
 from __future__ import annotations
 
+import sys
 from html.parser import HTMLParser
 from typing import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 
 # The class prefix of a city's file table; the rest of the class is the city.
 CITY_TABLE_PREFIX = "table table-hover table-striped "
@@ -83,6 +85,11 @@ def table_rows(html: str | None) -> list[tuple]:
     return parser.rows
 
 
+# Ship this module's code with the function itself, so executors need
+# nothing of this package installed to parse pages.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def page_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """mapInPandas body: pages (page_id, fetched_at, html) to one row per table body row."""
     columns = ["page_id", "fetched_at", "table_pos", "table_class", "row_pos",
