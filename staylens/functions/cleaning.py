@@ -1,7 +1,9 @@
 """Column expressions that turn raw snapshot text into typed values.
 
 Everything here is a native Spark expression, so cleaning stays inside
-whole-stage code generation; nothing is evaluated in Python.
+whole-stage code generation; nothing is evaluated in Python. Trimming and
+character removal use btrim/ltrim/translate and numbers are read with casts,
+so no value goes through a regular expression.
 """
 
 from __future__ import annotations
@@ -19,11 +21,9 @@ MISSING_TOKENS = [
 
 PRICE_TYPE = "decimal(18,2)"
 
-# A plain decimal number: optional sign, digits with an optional fraction.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-# The same, with an optional exponent, for rates and scores.
-_NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# White space removed from both ends of a value: space, tab, line feed,
+# vertical tab, form feed, carriage return.
+WHITESPACE = " \t\n\x0b\x0c\r"
 
 
 def _col(c: Column | str) -> Column:
@@ -31,8 +31,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space."""
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def is_blank(c: Column | str) -> Column:
@@ -43,16 +43,18 @@ def is_blank(c: Column | str) -> Column:
 
 def price_text(c: Column | str) -> Column:
     """Price text made ready to parse: trim, drop leading '$' signs, trim, drop commas."""
-    t = strip_ws(c)
-    t = F.regexp_replace(t, r"^\$+", "")
-    t = strip_ws(t)
-    return F.regexp_replace(t, ",", "")
+    t = F.ltrim(strip_ws(c), F.lit("$"))
+    return F.translate(strip_ws(t), ",", "")
+
+
+def _plain_decimal(t: Column, type_name: str) -> Column:
+    """Cast text to a decimal type when it is a plain number (no exponent), else null."""
+    return F.when(~(t.contains("e") | t.contains("E")), t.try_cast(type_name))
 
 
 def parse_price(c: Column | str) -> Column:
     """Price text as decimal(18,2) rounded to cents; null when missing or unparseable."""
-    t = price_text(c)
-    return F.when(t.rlike(_DECIMAL_TEXT), t.try_cast(PRICE_TYPE))
+    return _plain_decimal(price_text(c), PRICE_TYPE)
 
 
 def price_unparseable(c: Column | str) -> Column:
@@ -80,14 +82,14 @@ def parse_rate(c: Column | str) -> Column:
 
     Text holding '%' loses its outer '%' signs and is divided by 100
     ('85%' is 0.85, '%90%' is 0.9); other numbers stay unscaled ('95' is 95,
-    '4.5' is 4.5). Missing tokens and unparseable text give null, never NaN.
+    '4.5' is 4.5). Missing tokens and unparseable text give null, never NaN:
+    the number is read as a decimal, which has no NaN or infinity.
     """
     t = strip_ws(c)
-    has_pct = t.contains("%")
-    bare = strip_ws(F.regexp_replace(t, r"^%+|%+$", ""))
-    number = F.when(bare.rlike(_NUMBER_TEXT), bare.try_cast("double"))
+    bare = strip_ws(F.btrim(t, F.lit("%")))
+    number = bare.try_cast("decimal(38,18)").cast("double")
     return (F.when(is_missing_token(c), F.lit(None).cast("double"))
-            .when(has_pct, number / F.lit(100.0))
+            .when(t.contains("%"), number / F.lit(100.0))
             .otherwise(number))
 
 
@@ -99,7 +101,9 @@ def rate_unparseable(c: Column | str) -> Column:
 def parse_iso_date(c: Column | str) -> Column:
     """ISO yyyy-MM-dd text as a date; null when absent or not a real ISO date."""
     c = _col(c)
-    return F.when(c.rlike(_ISO_DATE_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
+    shaped = ((F.length(c) == 10) & (F.substring(c, 5, 1) == "-") & (F.substring(c, 8, 1) == "-")
+              & ~c.contains(" "))
+    return F.when(shaped, c.try_cast("date"))
 
 
 def date_unparseable(c: Column | str) -> Column:

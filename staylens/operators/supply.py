@@ -124,15 +124,16 @@ def listing_churn(listings: DataFrame) -> DataFrame:
 
 # Rows left tied by loaded_at, price text and name are ordered by these, so
 # the chosen row never depends on the order rows arrive in.
-TIE_BREAK = [F.col("host_id").desc_nulls_last(), F.col("room_type").asc_nulls_last(),
-             F.col("accommodates").desc_nulls_last(), F.col("neighbourhood").asc_nulls_last()]
+def _tie_break() -> list[Column]:
+    return [F.col("host_id").desc_nulls_last(), F.col("room_type").asc_nulls_last(),
+            F.col("accommodates").desc_nulls_last(), F.col("neighbourhood").asc_nulls_last()]
 
 
 def _one_row_per_snapshot(listings: DataFrame, partition: list[str]) -> Column:
     """Rank rows: latest loaded_at, then largest price text, then smallest name, nulls last."""
     w = Window.partitionBy(*partition).orderBy(
         F.col("loaded_at").desc_nulls_last(), F.col("price").desc_nulls_last(),
-        F.col("name").asc_nulls_last(), *TIE_BREAK)
+        F.col("name").asc_nulls_last(), *_tie_break())
     return F.row_number().over(w)
 
 
@@ -172,7 +173,7 @@ def current_listings(listings: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy("city", "id").orderBy(
         F.col("snapshot").desc(), F.col("loaded_at").desc_nulls_last(),
-        F.col("price").desc_nulls_last(), F.col("name").asc_nulls_last(), *TIE_BREAK)
+        F.col("price").desc_nulls_last(), F.col("name").asc_nulls_last(), *_tie_break())
     seen = listings.groupBy("city", "id").agg(
         F.min("snapshot").alias("first_seen"), F.count_distinct("snapshot").alias("snapshots_seen"))
     newest = listings.withColumn("rk", F.row_number().over(w)).filter(F.col("rk") == 1)
