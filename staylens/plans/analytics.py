@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import calendar as CAL
 from staylens.operators import compare as CMP
+from staylens.operators import components as COMP
 from staylens.operators import listings as LST
 from staylens.operators import nights as N
 from staylens.operators import quality as Q
@@ -564,3 +565,26 @@ SELECT s.city, s.snapshot, mk.display_name, mk.currency, coalesce(l.n, 0)::BIGIN
        c.available_share, c.median_price, l.nq / l.n AS qualified_share
 FROM s LEFT JOIN c USING (city, snapshot) LEFT JOIN l USING (city, snapshot) LEFT JOIN markets mk ON mk.city = s.city
 """
+
+
+def host_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of listings tied together through shared hosts or identical names."""
+    return COMP.host_components(_lst(spark, tables_dir))
+
+
+HOST_COMPONENTS_SQL = """
+WITH RECURSIVE rows AS (
+  SELECT id, host_id, nullif(lower(nfc_normalize(trim(name, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))), '') AS k FROM listing_snapshots WHERE id IS NOT NULL
+),
+pairs AS (
+  SELECT DISTINCT a.id AS src, b.id AS dst FROM rows a JOIN rows b ON a.host_id = b.host_id
+  UNION SELECT DISTINCT a.id, b.id FROM rows a JOIN rows b ON a.k = b.k
+  UNION SELECT DISTINCT id, id FROM rows
+),
+walk(id, reach) AS (
+  SELECT DISTINCT id, id FROM rows
+  UNION SELECT p.dst, w.reach FROM walk w JOIN pairs p ON p.src = w.id
+),
+c AS (SELECT id, min(reach) AS component FROM walk GROUP BY id)
+SELECT id, component, count(*) OVER (PARTITION BY component)::BIGINT AS size FROM c
+"""
