@@ -85,3 +85,14 @@ def test_price_model_beats_a_median_on_held_out_snapshots(spark, tables_dir):
     mae = scored.agg(F.avg("abs_error")).first()[0]
     baseline = scored.agg(F.avg(F.abs(F.col("price") - F.lit(median)))).first()[0]
     assert mae < baseline
+
+
+def test_occupancy_forecast_structure(spark, tables_dir):
+    from staylens.plans import market
+    f = market.occupancy_forecast(spark, tables_dir).cache()
+    assert f.select("city", "stay_month").distinct().count() == f.count()
+    assert f.filter(F.col("lead_months") < 1).count() == 0
+    finals = f.filter(F.col("final_booked").isNotNull())
+    assert finals.filter((F.col("factor") != 1.0) | (F.col("forecast_booked") != F.col("final_booked"))).count() == 0
+    assert f.filter(F.col("final_booked").isNull() & F.col("factor").isNotNull()
+                    & (F.abs(F.col("forecast_booked") - F.col("booked_seen") * F.col("factor")) > 1e-9)).count() == 0
