@@ -11,16 +11,23 @@ long and a lost executor recomputes at most one round.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from staylens.session import checkpoint_root
 
 
-@F.pandas_udf("string")
+# Ship the name helper by value, so executors need nothing of this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+@F.pandas_udf(StringType())
 def name_key(names: pd.Series) -> pd.Series:
     """Trimmed, case-folded, NFC-normalised listing name (null stays null)."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s.strip().casefold()))
