@@ -69,3 +69,26 @@ def host_components(listings: DataFrame, max_rounds: int = 100) -> DataFrame:
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("id", F.col("label").alias("component"), "size")
+
+
+UNIT_KEY = ["city", "host_id", "room_type", "accommodates", "neighbourhood", "name_key"]
+
+
+def listing_duplicates(listings: DataFrame) -> DataFrame:
+    """Ids that probably post the same unit: equal city, host, room type, capacity, neighbourhood and name.
+
+    The name is compared after trimming, case folding and NFC normalisation.
+    Each id of a group of two or more ids gets one row with the group's
+    smallest id as ``unit_id``; groups are found by grouping, never by
+    pairing ids, so a host with many listings costs one group-by.
+    """
+    rows = (listings.filter(F.col("id").isNotNull() & F.col("host_id").isNotNull())
+            .withColumn("name_key", name_key("name"))
+            .filter(F.col("name_key").isNotNull() & (F.col("name_key") != "")))
+    per_id = rows.groupBy(*UNIT_KEY, "id").agg(
+        F.min("snapshot").alias("first_seen"), F.max("snapshot").alias("last_seen"),
+        F.count_distinct("snapshot").alias("snapshots"))
+    units = per_id.groupBy(*UNIT_KEY).agg(F.min("id").alias("unit_id"), F.count(F.lit(1)).alias("ids_in_unit"))
+    out = per_id.join(units.filter(F.col("ids_in_unit") >= 2), UNIT_KEY)
+    return out.select("city", "id", "unit_id", "ids_in_unit", "host_id", "room_type", "accommodates",
+                      "neighbourhood", "first_seen", "last_seen", "snapshots")

@@ -588,3 +588,8 @@ walk(id, reach) AS (
 c AS (SELECT id, min(reach) AS component FROM walk GROUP BY id)
 SELECT id, component, count(*) OVER (PARTITION BY component)::BIGINT AS size FROM c
 """
+
+
+def listing_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing ids that probably post the same unit, grouped under the smallest id."""
+    return COMP.listing_duplicates(_lst(spark, tables_dir))

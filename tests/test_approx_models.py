@@ -96,3 +96,28 @@ def test_occupancy_forecast_structure(spark, tables_dir):
     assert finals.filter((F.col("factor") != 1.0) | (F.col("forecast_booked") != F.col("final_booked"))).count() == 0
     assert f.filter(F.col("final_booked").isNull() & F.col("factor").isNotNull()
                     & (F.abs(F.col("forecast_booked") - F.col("booked_seen") * F.col("factor")) > 1e-9)).count() == 0
+
+
+def test_listing_duplicates_match_a_brute_force_grouping(spark, tables_dir):
+    import unicodedata
+    from staylens.plans import analytics
+    got = {(r["city"], r["id"]): (r["unit_id"], r["ids_in_unit"])
+           for r in analytics.listing_duplicates(spark, tables_dir).collect()}
+    rows = listing_snapshots(spark, tables_dir).select(
+        "city", "id", "host_id", "room_type", "accommodates", "neighbourhood", "name").collect()
+    groups = {}
+    for r in rows:
+        if r["id"] is None or r["host_id"] is None or r["name"] is None:
+            continue
+        key = unicodedata.normalize("NFC", r["name"].strip().casefold())
+        if not key:
+            continue
+        groups.setdefault((r["city"], r["host_id"], r["room_type"], r["accommodates"], r["neighbourhood"], key),
+                          set()).add(r["id"])
+    want = {}
+    for key, ids in groups.items():
+        if len(ids) >= 2:
+            for i in ids:
+                want[(key[0], i)] = (min(ids), len(ids))
+    assert len(got) == sum(len(ids) for ids in groups.values() if len(ids) >= 2)
+    assert set(got.items()) == set(want.items())
