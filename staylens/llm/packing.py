@@ -23,7 +23,7 @@ from __future__ import annotations
 import gc
 import sys
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -120,6 +120,20 @@ def pack_group(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return sequence, offset, again[sequence]
 
 
+def packer(capacity: int, level: int, last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """The function that packs one group in the given round; the last round leaves no piece for another."""
+
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("key", ignore_index=True)
+        sequence, offset, again = pack_group(group["length"].to_numpy(), capacity)
+        # Unique over groups and rounds: the smallest key in the sequence, with the round.
+        name = group["key"].groupby(sequence).transform("min") * 64 + level + 1
+        return pd.DataFrame({"key": group["key"], "length": group["length"], "sequence_id": name,
+                             "offset": offset, "open": again & (not last)})
+
+    return run
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_rows: int = 20_000) -> DataFrame:
     """Add sequence_id and offset to pieces (doc_id, piece, start, length, ...).
 
@@ -135,16 +149,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_rows: int = 20_00
         groups = -(-left // group_rows)
         last = groups == 1
 
-        def run(group: pd.DataFrame, level: int = level, last: bool = last) -> pd.DataFrame:
-            group = group.sort_values("key", ignore_index=True)
-            sequence, offset, again = pack_group(group["length"].to_numpy(), capacity)
-            # Unique over groups and rounds: the smallest key in the sequence, with the round.
-            name = group["key"].groupby(sequence).transform("min") * 64 + level + 1
-            return pd.DataFrame({"key": group["key"], "length": group["length"], "sequence_id": name,
-                                 "offset": offset, "open": again & (not last)})
-
         dealt = waiting.withColumn("part", F.pmod(F.xxhash64("key", F.lit(level)), F.lit(groups)))
-        placed = dealt.groupBy("part").applyInPandas(run, PLACED).checkpoint()
+        placed = dealt.groupBy("part").applyInPandas(packer(capacity, level, last), PLACED).checkpoint()
         done.append(placed.filter(~F.col("open")).select("key", "sequence_id", "offset"))
         waiting = placed.filter("open").select("key", "length")
         before, left, level = left, waiting.count(), level + 1
