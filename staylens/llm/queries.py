@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from staylens.llm import bpe, packing
+from staylens.llm import bpe, language_id, packing, toxicity
 from staylens.sources.tables import read_table
 
 
@@ -15,6 +16,11 @@ def word_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def fold(folds: int) -> Column:
+    """Part of the rows that a doc_id belongs to, by the CRC-32 of its decimal text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token count, and digests of the ids and of the decoded text, for every document."""
     return bpe.encode_texts(read_table(spark, root, "documents"), word_vocabulary())
@@ -23,3 +29,20 @@ def encode_documents(spark: SparkSession, root: str) -> DataFrame:
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """Place of every document's tokens in training sequences of 2048 tokens."""
     return packing.pack_documents(read_table(spark, root, "documents"), word_vocabulary())
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learnt from labelled rows outside fold 0, which is held out."""
+    docs = read_table(spark, root, "documents")
+    labels = read_table(spark, root, "labels").select("doc_id", "toxic")
+    learnt = docs.select("doc_id", "text").filter(fold(5) != 0).join(labels, "doc_id")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(learnt))
+    return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def identify_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learnt from the rows outside fold 1, which is held out."""
+    docs = read_table(spark, root, "documents")
+    models = language_id.fit_language_models(docs.filter(fold(3) != 1))
+    found = language_id.identify_languages(docs, models)
+    return found.select("doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score", "rejected")
