@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import bpe, language_id, packing, toxicity
+from staylens.llm import bpe, jaccard_join, language_id, packing, toxicity
 from staylens.sources.tables import read_table
 
 
@@ -40,6 +40,11 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")
 
 
+def group_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Size of every document's set of five-word shingles, and its group by similarities of 0.75 and more."""
+    return jaccard_join.similar_groups(read_table(spark, root, "documents"), size=5, similarity=0.75)
+
+
 def identify_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document, learnt from the rows outside fold 1, which is held out."""
     docs = read_table(spark, root, "documents")
