@@ -10,10 +10,12 @@ in it; a set also signs for the next band if partners reach it.
 
 Equal sets are one set from the start. A common passage gives many texts the
 same signatures, so each set leaves out its most frequent ones: similar sets
-share more signatures than that. All candidates are then compared exactly,
-in two steps: first each set with the smallest of its signatures' holders,
-which joins large families of near copies with few comparisons; then all
-pairs that share a signature but are still in different groups.
+share more signatures than that. All candidates are then compared exactly.
+First each set meets a few neighbours among its signatures' holders, which
+joins most of a large family of near copies. Then pairs that share a signature
+with few holders are compared one by one, and sets that share signatures with
+many holders block by block within a task, so that no step emits the pairs of
+a large group.
 
 In small sets each shingle is a signature, and the result is exact. In larger
 ones a pair exactly at the threshold fails to share enough signatures with a
@@ -48,6 +50,7 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 SMALL = 160  # shingles; up to here each shingle is a signature
 SPARE = 5  # signatures that similar larger sets share at least
 BAND_BITS = 5
+FEW = 12  # holders of a signature whose pairs are compared one by one
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -189,6 +192,77 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataF
     return pairs.join(left, "a").join(right, "b").mapInPandas(run, "a bigint, b bigint")
 
 
+def open_holders(shared: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """Holders of the signatures that lie in several groups so far: signature, doc_id, n, component, holders."""
+    holders = Window.partitionBy("signature")
+    component = F.col("doc_id")
+    if groups is not None:
+        shared = shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        component = F.coalesce("component", "doc_id")
+    return (shared.select("signature", "doc_id", "n", component.alias("component"))
+            .withColumn("low", F.min("component").over(holders)).withColumn("high", F.max("component").over(holders))
+            .withColumn("holders", F.count(F.lit(1)).over(holders)).filter("low != high").drop("low", "high"))
+
+
+def neighbours(placed: DataFrame, similarity: float, most: int = 4) -> DataFrame:
+    """Pairs (a, b) of each set with those that most often come just before it among its signatures' holders."""
+    order = Window.partitionBy("signature").orderBy("doc_id")
+    before = {name: F.lag(name).over(order).alias(f"other_{name}") for name in ("doc_id", "n")}
+    fits = F.least("n", "other_n") >= similarity * F.greatest("n", "other_n") - 1e-9
+    often = Window.partitionBy("doc_id").orderBy(F.desc("count"), "other_doc_id")
+    return (placed.select("doc_id", "n", *before.values()).filter(fits).groupBy("doc_id", "other_doc_id").count()
+            .withColumn("place", F.row_number().over(often)).filter(F.col("place") <= most)
+            .select(F.col("other_doc_id").alias("a"), F.col("doc_id").alias("b")))
+
+
+def join_block(block: pd.DataFrame, similarity: float) -> list[tuple[int, int]]:
+    """Links that join the groups (component) of a block's sets, as few as needed; every pair of groups is compared."""
+    sets = [np.frombuffer(s, np.uint64) for s in block["shingles"]]
+    sizes = np.array([len(s) for s in sets])
+    _, place = np.unique(np.concatenate(sets), return_inverse=True)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    by_shingle = np.argsort(place, kind="stable")
+    holders, ends = owner[by_shingle], np.cumsum(np.bincount(place))
+    starts, own = np.r_[0, ends[:-1]], np.r_[0, np.cumsum(sizes)]
+    group = np.unique(block["component"].to_numpy(), return_inverse=True)[1]
+    keys, links = block["doc_id"].to_numpy(), []
+    largest = np.bincount(group).argmax()
+    for i in np.flatnonzero(group != largest).tolist():
+        if (group == group[i]).all():
+            break
+        shingles = place[own[i] : own[i + 1]]
+        both = np.bincount(np.concatenate([holders[starts[s] : ends[s]] for s in shingles]), minlength=len(sets))
+        near = np.flatnonzero((both >= similarity * (sizes[i] + sizes - both) - 1e-9) & (group != group[i]))
+        for j in near.tolist():
+            if group[j] != group[i]:
+                links.append((keys[i], keys[j]))
+                group[group == group[j]] = group[i]
+    return links
+
+
+def similar_in_families(placed: DataFrame, sets: DataFrame, similarity: float, most: int = 2_000_000) -> DataFrame:
+    """Links (a, b) between groups among sets that share signatures with many others.
+
+    Sets tied by such signatures form a family. It is cut into blocks of about
+    ``most`` shingles, and each pair of blocks is compared in one task; only
+    links leave it, never pairs.
+    """
+    lead = F.min("doc_id").over(Window.partitionBy("signature")).alias("lead")
+    families = connected_components(placed.select("doc_id", lead), "lead", "doc_id").select(
+        F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    members = placed.select("doc_id", "n", "component").distinct().join(families, "doc_id")
+    blocks = members.groupBy("family").agg(F.ceil(F.sum("n") / most).cast("int").alias("blocks"))
+    members = (members.join(blocks, "family").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+               .join(sets, "doc_id")
+               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+               .select("family", "doc_id", "component", "shingles", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+
+    def run(block: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(join_block(block, similarity), columns=["a", "b"], dtype="int64")
+
+    return members.groupBy("family", "low", "high").applyInPandas(run, "a bigint, b bigint")
+
+
 def similar_groups(docs: DataFrame, size: int = 5, similarity: float = 0.75) -> DataFrame:
     """doc_id, n_shingles and component_id: the smallest doc_id that links reach, itself included.
 
@@ -211,28 +285,20 @@ def similar_groups(docs: DataFrame, size: int = 5, similarity: float = 0.75) ->
     spare = F.when(band == 0, F.ceil(F.col("n") * similarity - 1e-9)).otherwise(SPARE)
     by_times = Window.partitionBy("doc_id", band).orderBy(F.desc("times"), "signature")
     shared = (signed.withColumn("place", F.row_number().over(by_times)).filter(F.col("place") >= spare)
-              .select("signature", "doc_id", "n", F.count(F.lit(1)).over(holders).alias("times"), F.min("doc_id").over(holders).alias("lead"))
-              .filter("times > 1").checkpoint())
+              .select("signature", "doc_id", "n", F.count(F.lit(1)).over(holders).alias("times"))
+              .filter("times > 1").drop("times").checkpoint())
     sets = shingle_sets(docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), size).checkpoint()
 
-    # Step 1: each set with the two leads that it shares most signatures with.
-    often = Window.partitionBy("doc_id").orderBy(F.desc("count"), "lead")
-    leads = (shared.filter("doc_id != lead").groupBy("doc_id", "lead").count()
-             .withColumn("place", F.row_number().over(often)).filter("place <= 2")
-             .select(F.col("lead").alias("a"), F.col("doc_id").alias("b")))
-    links = similar_pairs(leads, sets, similarity).checkpoint()
-    groups = connected_components(links, "a", "b")
-
-    # Step 2: every pair that shares a signature and is in different groups so far.
-    placed = (shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .select("signature", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
-              .withColumn("low", F.min("component").over(holders)).withColumn("high", F.max("component").over(holders))
-              .filter("low != high").select("signature", "doc_id", "n", "component"))
-    a, b = placed.alias("a"), placed.alias("b")
-    rest = (a.join(b, "signature").filter("a.doc_id < b.doc_id and a.component != b.component")
-            .filter((F.least("a.n", "b.n") >= similarity * F.greatest("a.n", "b.n") - 1e-9))
-            .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
-    links = links.unionByName(similar_pairs(rest, sets, similarity)).checkpoint()
+    # Each set with a few neighbours first: that joins most of a large family of near copies.
+    links = similar_pairs(neighbours(open_holders(shared), similarity), sets, similarity).checkpoint()
+    placed = open_holders(shared, connected_components(links, "a", "b")).checkpoint()
+    few, many = placed.filter(F.col("holders") <= FEW), placed.filter(F.col("holders") > FEW)
+    a, b = few.alias("a"), few.alias("b")
+    pairs = (a.join(b, "signature").filter("a.doc_id < b.doc_id and a.component != b.component")
+             .filter(F.least("a.n", "b.n") >= similarity * F.greatest("a.n", "b.n") - 1e-9)
+             .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
+    links = (links.unionByName(similar_pairs(pairs, sets, similarity))
+             .unionByName(similar_in_families(many, sets, similarity)).checkpoint())
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "first")
     return named.join(groups, "first", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
