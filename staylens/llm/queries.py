@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import bpe, jaccard_join, language_id, packing, toxicity
+from staylens.llm import (
+    bpe, jaccard_join, language_id, licenses, neighbours, packing, personal_data, quality, token_counts, toxicity)
 from staylens.sources.tables import read_table
 
 
@@ -51,3 +52,28 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
     models = language_id.fit_language_models(docs.filter(fold(3) != 1))
     found = language_id.identify_languages(docs, models)
     return found.select("doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def find_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that every document names or quotes."""
+    return licenses.find_licenses(read_table(spark, root, "documents"))
+
+
+def judge_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of every document, and whether it passes the fixed rules and resembles its language and source."""
+    return quality.judge_texts(read_table(spark, root, "documents"))
+
+
+def count_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every document under a unigram model over a public vocabulary of pieces."""
+    return token_counts.count_tokens(read_table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest stored vectors of every hundredth vector id."""
+    return neighbours.nearest_vectors(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data of every document: counts by format, a digest of their spans, and all spans."""
+    return personal_data.report_spans(personal_data.find_personal_data(read_table(spark, root, "documents")))
