@@ -22,7 +22,7 @@ from __future__ import annotations
 import gc
 import sys
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,7 +31,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.words import WordNumbers, code_points, split_words, text_slices
+from staylens.llm.words import WordNumbers, code_points, keep_texts, split_words, text_slices
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -154,42 +154,62 @@ def build_models(counts: pd.DataFrame) -> LanguageModels:
     return LanguageModels(langs, grams, contexts, symbols)
 
 
-def score_texts(docs: DataFrame, models: LanguageModels) -> DataFrame:
-    """Per text: doc_id, lang_pred, score, entropy (nats per character) and length (characters and word ends)."""
+class LanguageScorer:
+    """Scores texts; the log-probabilities of every distinct word are summed once while it stays in memory."""
+
+    def __init__(self, models: LanguageModels):
+        gc.disable()  # the word tables hold no cycles
+        self.models, self.letters, self.words = models, Letters(), WordNumbers()
+        self.table = np.empty((0, len(models.langs) + 2))
+
+    def score(self, texts: list[str | None]) -> pd.DataFrame:
+        """lang_pred, score, entropy (nats per character) and length (characters and word ends)."""
+        models, n_langs = self.models, len(self.models.langs)
+        if self.words.trim():
+            self.table = self.table[:0]
+        numbers = [self.words.read(split_words(text.lower())) if text else None for text in texts]
+        fresh = self.words.take_fresh()
+        grams, owner, n_letters = word_grams(fresh, self.letters)
+        distinct, place = np.unique(grams, return_inverse=True)
+        logs = models.log_probabilities(distinct)
+        rows = [np.bincount(owner, weights=logs[place, i], minlength=len(fresh)) for i in range(n_langs)]
+        rows += [np.bincount(owner, minlength=len(fresh)), n_letters]
+        self.table = np.concatenate([self.table, np.column_stack(rows)])
+        sums = np.array([np.zeros(n_langs + 2) if row is None else self.table[row].sum(axis=0) for row in numbers])
+        size = sums[:, -2]
+        entropy = -sums[:, :n_langs] / np.maximum(size, 1)[:, None]
+        best = entropy.argmin(axis=1)
+        least = entropy[np.arange(len(best)), best]
+        # Characters of one text depend on each other: it counts as 60 independent ones at most.
+        share = 1 / np.exp((least[:, None] - entropy) * np.minimum(size, 60)[:, None]).sum(axis=1)
+        known = sums[:, -1] > 0
+        return pd.DataFrame({"lang_pred": np.where(known, np.array(models.langs, object)[best], UNKNOWN),
+                             "score": np.where(known, share, 0.0), "entropy": least, "length": size.astype(np.int64)})
+
+    def rejected(self, scores: pd.DataFrame, deviations: float) -> np.ndarray:
+        """Texts whose cross-entropy lies far above that of their language, and those without a letter."""
+        usual = pd.DataFrame(self.models.usual, index=self.models.langs, columns=["mean", "spread"]).reindex(scores["lang_pred"])
+        mean, spread = usual["mean"].to_numpy(), np.maximum(usual["spread"], 0.03 * usual["mean"]).to_numpy()
+        widened = spread * np.sqrt(np.maximum(1.0, 200 / np.maximum(scores["length"].to_numpy(), 1)))
+        return (scores["lang_pred"] == UNKNOWN).to_numpy() | (scores["entropy"].to_numpy() > mean + deviations * widened)
+
+
+def score_texts(docs: DataFrame, models: LanguageModels, deviations: float | None = None) -> DataFrame:
+    """Per text: doc_id, lang_pred, score, entropy, length; with ``deviations`` also whether it is rejected."""
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        gc.disable()  # the word tables hold no cycles
-        models, letters, words = shared.value, Letters(), WordNumbers()
-        n_langs = len(models.langs)
-        table = np.empty((0, n_langs + 2))
+        scorer = LanguageScorer(shared.value)
         for batch in batches:
             texts, keys = batch["text"].tolist(), batch["doc_id"].to_numpy()
             for start, stop in text_slices(texts, most=20_000_000):
-                if words.trim():
-                    table = table[:0]
-                numbers = [words.read(split_words(text.lower())) if text else None for text in texts[start:stop]]
-                fresh = words.take_fresh()
-                grams, owner, n_letters = word_grams(fresh, letters)
-                distinct, place = np.unique(grams, return_inverse=True)
-                logs = models.log_probabilities(distinct)
-                rows = [np.bincount(owner, weights=logs[place, i], minlength=len(fresh)) for i in range(n_langs)]
-                rows += [np.bincount(owner, minlength=len(fresh)), n_letters]
-                table = np.concatenate([table, np.column_stack(rows)])
-                sums = np.array([np.zeros(n_langs + 2) if row is None else table[row].sum(axis=0) for row in numbers])
-                size = sums[:, -2]
-                entropy = -sums[:, :n_langs] / np.maximum(size, 1)[:, None]
-                best = entropy.argmin(axis=1)
-                least = entropy[np.arange(len(best)), best]
-                # Characters of one text depend on each other: it counts as 60 independent ones at most.
-                share = 1 / np.exp((least[:, None] - entropy) * np.minimum(size, 60)[:, None]).sum(axis=1)
-                known = sums[:, -1] > 0
-                yield pd.DataFrame({
-                    "doc_id": keys[start:stop], "lang_pred": np.where(known, np.array(models.langs, object)[best], UNKNOWN),
-                    "score": np.where(known, share, 0.0), "entropy": least, "length": size.astype(np.int64)})
+                out = scorer.score(texts[start:stop])
+                out["rejected"] = scorer.rejected(out, deviations) if deviations is not None else False
+                out.insert(0, "doc_id", keys[start:stop])
+                yield out
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInPandas(
-        run, "doc_id bigint, lang_pred string, score double, entropy double, length bigint")
+        run, "doc_id bigint, lang_pred string, score double, entropy double, length bigint, rejected boolean")
 
 
 def fit_language_models(docs: DataFrame, max_cells: int = 2**23, calibration_rows: int = 2000) -> LanguageModels | None:
@@ -228,9 +248,17 @@ def identify_languages(docs: DataFrame, models: LanguageModels | None, deviation
     if models is None:
         return docs.select(F.col("doc_id").cast("bigint"), F.lit(UNKNOWN).alias("lang_pred"),
                            F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
-    mean = F.create_map(*[F.lit(x) for lang, (m, _) in zip(models.langs, models.usual.tolist()) for x in (lang, m)])
-    spread = F.create_map(*[F.lit(x) for lang, (m, s) in zip(models.langs, models.usual.tolist()) for x in (lang, max(s, 0.03 * m))])
-    lang = F.col("lang_pred")
-    widened = spread[lang] * F.sqrt(F.greatest(F.lit(1.0), F.lit(200.0) / F.greatest("length", F.lit(1))))
-    far = F.col("entropy") > mean[lang] + deviations * widened
-    return score_texts(docs, models).select("doc_id", "lang_pred", "score", ((lang == UNKNOWN) | F.coalesce(far, F.lit(False))).alias("rejected"))
+    return score_texts(docs, models, deviations).select("doc_id", "lang_pred", "score", "rejected")
+
+
+def keep_languages(docs: DataFrame, models: LanguageModels | None, deviations: float = 8.0) -> DataFrame:
+    """The rows, with all their columns, whose text isn't rejected."""
+    if models is None:
+        return docs.limit(0)
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+
+    def judge() -> Callable[[list], np.ndarray]:
+        scorer = LanguageScorer(shared.value)
+        return lambda texts: ~scorer.rejected(scorer.score(texts), deviations)
+
+    return keep_texts(docs, judge)

@@ -25,7 +25,7 @@ from __future__ import annotations
 import gc
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import combinations
 
@@ -35,7 +35,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.words import WordNumbers, code_points, split_words, text_slices
+from staylens.llm.words import WordNumbers, code_points, keep_texts, split_words, text_slices
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -257,27 +257,47 @@ def fit_toxicity(docs: DataFrame, max_rows: int = 6000) -> ToxicityModel:
     return learn(rows["text"].tolist(), rows["toxic"].to_numpy())
 
 
+class ToxicityScorer:
+    """Scores texts; every distinct word is scored once while it stays in memory."""
+
+    def __init__(self, model: ToxicityModel):
+        gc.disable()  # the word tables hold no cycles
+        self.model, self.words, self.known = model, WordNumbers(), np.empty(0)
+
+    def score(self, texts: list[str | None]) -> np.ndarray:
+        model, top = self.model, np.zeros(len(texts))
+        if model.table is not None:
+            if self.words.trim():
+                self.known = self.known[:0]
+            numbers = [self.words.read(text_words(text)) if text else None for text in texts]
+            fresh = self.words.take_fresh()
+            self.known = np.r_[self.known, margins(word_letters(fresh), model.table, len(fresh))]
+            top = np.array([-np.inf if row is None else self.known[row].max(initial=-np.inf) for row in numbers])
+            top = np.where(np.isfinite(top), top, model.floor)
+        return 1 / (1 + np.exp(-np.clip(model.slope * top + model.shift, -30, 30)))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Score every whole text: doc_id, score (0 to 1), predicted (1 from 0.5)."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        gc.disable()  # the word tables hold no cycles
-        model, words, known = shared.value, WordNumbers(), np.empty(0)
+        scorer = ToxicityScorer(shared.value)
         for batch in batches:
             texts, keys = batch["text"].tolist(), batch["doc_id"].to_numpy()
             for start, stop in text_slices(texts, most=20_000_000):
-                top = np.zeros(stop - start)
-                if model.table is not None:
-                    if words.trim():
-                        known = known[:0]
-                    numbers = [words.read(text_words(text)) if text else None for text in texts[start:stop]]
-                    fresh = words.take_fresh()
-                    known = np.r_[known, margins(word_letters(fresh), model.table, len(fresh))]
-                    top = np.array([-np.inf if row is None else known[row].max(initial=-np.inf) for row in numbers])
-                    top = np.where(np.isfinite(top), top, model.floor)
-                odds = np.clip(model.slope * top + model.shift, -30, 30)
-                yield pd.DataFrame({"doc_id": keys[start:stop], "score": 1 / (1 + np.exp(-odds))})
+                yield pd.DataFrame({"doc_id": keys[start:stop], "score": scorer.score(texts[start:stop])})
 
     scored = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInPandas(run, "doc_id bigint, score double")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def keep_clean(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows, with all their columns, whose text scores below 0.5."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def judge() -> Callable[[list], np.ndarray]:
+        scorer = ToxicityScorer(shared.value)
+        return lambda texts: scorer.score(texts) < 0.5
+
+    return keep_texts(docs, judge)

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 
 # Functions of this module travel to executors by value, so they need no installed package there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -79,3 +81,18 @@ def code_points(words: list[str], separator: str = " ") -> np.ndarray:
     """Code points of the words, each followed by the separator."""
     joined = separator.join(words) + separator if words else ""
     return np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+def keep_texts(docs: DataFrame, judge: Callable[[], Callable[[list], np.ndarray]]) -> DataFrame:
+    """The rows whose text a judge keeps; all columns pass unchanged.
+
+    ``judge()`` runs once per task and returns a function from texts to booleans.
+    """
+    def run(batches: Iterator) -> Iterator:
+        keep = judge()
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            for start, stop in text_slices(texts, most=20_000_000):
+                yield batch.slice(start, stop - start).filter(pa.array(keep(texts[start:stop]), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
