@@ -51,11 +51,11 @@ def host_heavy_hitters(listings: DataFrame, support: float = 0.00075) -> DataFra
 
 
 def sampled_calendar(calendar: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Bernoulli sample: each row kept independently with probability ``fraction``.
+    """Each row of stored calendar files, kept independently with probability ``fraction``.
 
-    Sampling is per partition with a seeded generator, so the same input
-    files, seed and split settings give the same sample; every city snapshot
-    is sampled at the same rate.
+    A hash of the seed, the file's name and the row's number in it decides, so
+    the same files and seed give the same sample however the scan is split.
     """
     cols = ["listing_id", "city", "snapshot", "date", "available", "price", "loaded_at"]
-    return calendar.select(*cols).sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), "city", "snapshot", "_metadata.file_name", "_metadata.row_index")
+    return calendar.filter(F.pmod(place, F.lit(1_000_000)) < round(fraction * 1_000_000)).select(*cols)

@@ -22,10 +22,11 @@ def city_market_compare(calendar: DataFrame, listings: DataFrame, markets: DataF
     lst = clean_listings(listings)
     qualified = (F.col("response_rate") >= rate_min) & (F.col("review_score") >= score_min)
     per_id = lst.groupBy(*KEY, "id").agg(F.max(F.coalesce(qualified, F.lit(False))).alias("q"))
-    counts = per_id.groupBy(*KEY).agg(F.count(F.lit(1)).alias("listings"),
-                                      F.count_if("q").alias("qualified"))
+    passed = per_id.groupBy(*KEY).agg(F.count_if("q").alias("qualified"))
+    counts = (listings.groupBy(*KEY).agg(F.count_distinct("id").alias("listings")).join(passed, KEY, "left")
+              .withColumn("qualified", F.coalesce("qualified", F.lit(0))))
     names = markets.select("city", "display_name", "currency")
-    out = snaps.join(cal, KEY, "left").join(counts, KEY, "left").join(F.broadcast(names), "city", "left")
+    out = snaps.join(cal, KEY, "left").join(counts, KEY, "left").join(names, "city", "left")
     return out.select(
         *KEY, "display_name", "currency",
         F.coalesce(F.col("listings"), F.lit(0)).alias("listings"), "available_share", "median_price",

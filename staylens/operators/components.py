@@ -2,11 +2,7 @@
 
 Each shared host or normalised name links its listings to the smallest id of
 the group (a star, never all pairs), so the edge list grows with the number
-of listings, not with the square of a group. Components are then found by
-min-label propagation: every round each id takes the smallest label among
-itself and its neighbours, until no label changes. Labels are checkpointed
-to the shared checkpoint folder every round, so the lineage stays one round
-long and a lost executor recomputes at most one round.
+of listings, not with the square of a group.
 """
 
 from __future__ import annotations
@@ -16,11 +12,11 @@ import unicodedata
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from staylens.session import checkpoint_root
+from staylens.operators.graph import connected_components
 
 
 # Ship the name helper by value, so executors need nothing of this package installed.
@@ -34,41 +30,23 @@ def name_key(names: pd.Series) -> pd.Series:
 
 
 def listing_edges(listings: DataFrame) -> DataFrame:
-    """Undirected edges (src, dst) linking each listing to the smallest id of its host and name groups."""
+    """Edges (src, dst) linking each listing to the smallest id of its host and name groups."""
     rows = listings.filter(F.col("id").isNotNull()).select("id", "host_id", name_key("name").alias("key"))
     stars = []
     for group in ("host_id", "key"):
-        members = rows.filter(F.col(group).isNotNull() & (F.col(group) != "" if group == "key" else F.lit(True)))
-        members = members.select(group, "id").distinct()
+        members = rows.filter(F.col(group).isNotNull()).select(group, "id").distinct()
         hub = members.groupBy(group).agg(F.min("id").alias("hub"))
         stars.append(members.join(hub, group).select(F.col("id").alias("src"), F.col("hub").alias("dst")))
-    edges = stars[0].unionByName(stars[1]).filter(F.col("src") != F.col("dst"))
-    return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    return stars[0].unionByName(stars[1]).filter(F.col("src") != F.col("dst"))
 
 
-def host_components(listings: DataFrame, max_rounds: int = 100) -> DataFrame:
+def host_components(listings: DataFrame) -> DataFrame:
     """One row per listing id: component (smallest reachable id) and size (ids in it)."""
-    spark = listings.sparkSession
-    checkpoint_root(spark)
     nodes = listings.filter(F.col("id").isNotNull()).select("id").distinct()
-    edges = listing_edges(listings).checkpoint()
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offers = edges.join(labels, edges.src == labels.id).select(
-            F.col("dst").alias("id"), F.col("label").alias("offer"))
-        best = offers.groupBy("id").agg(F.min("offer").alias("offer"))
-        updated = (labels.join(best, "id", "left")
-                   .select("id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("moved"))
-                   .checkpoint())
-        if updated.filter("moved").isEmpty():
-            labels = updated.select("id", "label")
-            break
-        labels = updated.select("id", "label")
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("component"), "size")
+    found = connected_components(listing_edges(listings), "src", "dst").withColumnRenamed("node", "id")
+    labels = nodes.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("id", "component", "size")
 
 
 UNIT_KEY = ["city", "host_id", "room_type", "accommodates", "neighbourhood", "name_key"]
@@ -88,7 +66,9 @@ def listing_duplicates(listings: DataFrame) -> DataFrame:
     per_id = rows.groupBy(*UNIT_KEY, "id").agg(
         F.min("snapshot").alias("first_seen"), F.max("snapshot").alias("last_seen"),
         F.count_distinct("snapshot").alias("snapshots"))
-    units = per_id.groupBy(*UNIT_KEY).agg(F.min("id").alias("unit_id"), F.count(F.lit(1)).alias("ids_in_unit"))
-    out = per_id.join(units.filter(F.col("ids_in_unit") >= 2), UNIT_KEY)
+    # A window treats null attributes as equal.
+    unit = Window.partitionBy(*UNIT_KEY)
+    out = per_id.withColumns({"unit_id": F.min("id").over(unit), "ids_in_unit": F.count(F.lit(1)).over(unit)})
+    out = out.filter(F.col("ids_in_unit") >= 2)
     return out.select("city", "id", "unit_id", "ids_in_unit", "host_id", "room_type", "accommodates",
                       "neighbourhood", "first_seen", "last_seen", "snapshots")

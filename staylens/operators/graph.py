@@ -10,28 +10,29 @@ folder, so a lost executor repeats one round at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.session import checkpoint_root
 
 
-def hang_on_smallest(edges: DataFrame, both_ways: bool) -> DataFrame:
-    """Link each node's neighbours to the smallest node among them and itself.
+EDGES_PER_TASK = 100_000
 
-    ``edges`` has columns node (the larger end) and low. With ``both_ways``
-    each node serves its larger neighbours, otherwise itself and the smaller.
-    """
-    if both_ways:
-        seen = edges.unionByName(edges.select(F.col("low").alias("node"), F.col("node").alias("low")))
-        least = seen.groupBy("node").agg(F.min("low").alias("least")).select(
-            F.col("node").alias("low"), F.least("node", "least").alias("least"))
-        moved = edges.join(least, "low").select("node", F.col("least").alias("low"))
-    else:
-        least = edges.groupBy("node").agg(F.min("low").alias("least"))
-        moved = edges.join(least, "node").select(F.col("low").alias("node"), F.col("least").alias("low"))
-        moved = moved.unionByName(least.select("node", F.col("least").alias("low")))
-    return moved.filter(F.col("node") != F.col("low")).distinct()
+
+def serve_larger(edges: DataFrame) -> DataFrame:
+    """Every node links its larger neighbours to the smallest node among its neighbours and itself."""
+    seen = edges.unionByName(edges.select(F.col("low").alias("node"), F.col("node").alias("low")))
+    least = seen.groupBy("node").agg(F.min("low").alias("least")).select(
+        F.col("node").alias("low"), F.least("node", "least").alias("least"))
+    return edges.join(least, "low").select("node", F.col("least").alias("low")).filter(F.col("node") != F.col("low"))
+
+
+def serve_smaller(edges: DataFrame) -> DataFrame:
+    """Every node links itself and its smaller neighbours to the smallest of them."""
+    # Groups should come linked to their smallest node; then no node has many smaller neighbours here.
+    least = F.min("low").over(Window.partitionBy("node"))
+    pairs = edges.withColumn("least", least).select(F.explode(F.array("node", "low")).alias("node"), F.col("least").alias("low"))
+    return pairs.filter(F.col("node") != F.col("low")).distinct()
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -45,10 +46,11 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
              .distinct().checkpoint())
     state = None
     while True:
-        edges = hang_on_smallest(hang_on_smallest(edges, both_ways=True), both_ways=False).checkpoint()
-        found = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))).first()
-        if found == state:
+        count, digest = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))).first()
+        if (count, digest) == state:
             break
-        state = found
+        state = count, digest
+        # Few edges need few tasks, whatever number of partitions they were written in.
+        edges = serve_smaller(serve_larger(edges.coalesce(1 + count // EDGES_PER_TASK))).checkpoint()
     middles = edges.select(F.col("low").alias("node")).distinct().withColumn("component", F.col("node"))
-    return edges.withColumnRenamed("low", "component").unionByName(middles)
+    return edges.withColumnRenamed("low", "component").unionByName(middles).coalesce(1 + 2 * state[0] // EDGES_PER_TASK)

@@ -100,13 +100,14 @@ def price_model(listings: DataFrame, markets: DataFrame, cutoff: str = "2023-01-
         "label": F.log(F.col("price")),
     })
     cut = F.lit(cutoff).cast("date")
+    categories = feats.agg(F.greatest(F.count_distinct("room_type"), F.count_distinct("country"))).first()[0] + 1
     train, test = feats.filter(F.col("snapshot") < cut), feats.filter(F.col("snapshot") >= cut)
     pipeline = Pipeline(stages=[
         StringIndexer(inputCols=["room_type", "country"], outputCols=["room_idx", "country_idx"],
                       handleInvalid="keep"),
         VectorAssembler(inputCols=PRICE_NUMERIC + ["room_idx", "country_idx"], outputCol="features"),
         GBTRegressor(featuresCol="features", labelCol="label", maxIter=40, maxDepth=5, seed=seed,
-                     maxBins=64),
+                     maxBins=max(64, categories + 1)),
     ])
     model = pipeline.fit(train)
     scored = model.transform(test).withColumn("predicted_price", F.exp("prediction"))

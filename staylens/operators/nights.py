@@ -49,7 +49,7 @@ def weekend_premium(calendar: DataFrame) -> DataFrame:
         F.avg(F.when(~weekend, price)).alias("weekday_mean"),
     )
     return out.withColumn("premium_pct",
-                          (F.col("weekend_mean") / F.col("weekday_mean") - 1) * 100)
+                          (F.try_divide("weekend_mean", "weekday_mean") - 1) * 100)
 
 
 def seasonality_index(calendar: DataFrame) -> DataFrame:
@@ -60,12 +60,12 @@ def seasonality_index(calendar: DataFrame) -> DataFrame:
         F.sum(price).alias("p_sum"), F.count(price).alias("p_n"),
         F.count_if("is_available").alias("a_n"), F.count(F.lit(1)).alias("n"))
     base = monthly.groupBy(*KEY).agg(
-        (F.sum("p_sum") / F.sum("p_n")).alias("base_price"),
+        F.try_divide(F.sum("p_sum"), F.sum("p_n")).alias("base_price"),
         (F.sum("a_n") / F.sum("n")).alias("base_share"))
     out = monthly.join(base, KEY)
     return out.select(
         *KEY, "stay_month",
-        (F.col("p_sum") / F.col("p_n") / F.col("base_price") * 100).alias("price_index"),
+        (F.try_divide(F.try_divide("p_sum", "p_n"), "base_price") * 100).alias("price_index"),
         F.when(F.col("base_share") != 0,
                F.col("a_n") / F.col("n") / F.col("base_share") * 100).alias("availability_index"),
     )

@@ -574,7 +574,7 @@ def host_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 HOST_COMPONENTS_SQL = """
 WITH RECURSIVE rows AS (
-  SELECT id, host_id, nullif(lower(nfc_normalize(trim(name, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))), '') AS k FROM listing_snapshots WHERE id IS NOT NULL
+  SELECT id, host_id, lower(nfc_normalize(trim(name, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))) AS k FROM listing_snapshots WHERE id IS NOT NULL
 ),
 pairs AS (
   SELECT DISTINCT a.id AS src, b.id AS dst FROM rows a JOIN rows b ON a.host_id = b.host_id
