@@ -2,10 +2,10 @@
 
 Two texts link if the Jaccard similarity of their sets reaches the threshold.
 Candidates come from PartEnum signatures. The hash domain of the shingles is
-cut into partitions, in groups of three; every pair of partitions in a group is
-a signature of the shingles in it. Sets of similar size and a small difference
-leave some group with two equal partitions, so they share a signature. The
-number of partitions follows from a band of sizes and the largest difference
+cut into partitions, in groups; every subset of a group that leaves one
+partition out gives a signature of the shingles in it. Sets of similar size and
+a small difference leave some group with one unequal partition at most, so they
+share a signature. Groups of two need the fewest signatures here. The number of partitions follows from a band of sizes and the largest difference
 in it; a set also signs for the next band if partners reach it.
 
 Equal sets are one set from the start. A common passage gives many texts the
@@ -50,6 +50,7 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 SMALL = 160  # shingles; up to here each shingle is a signature
 SPARE = 5  # signatures that similar larger sets share at least
 BAND_BITS = 5
+GROUP = 2  # partitions of the hash domain in a group
 FEW = 12  # holders of a signature whose pairs are compared one by one
 
 
@@ -94,12 +95,12 @@ def size_bands(similarity: float, largest: int = 2**40) -> list[tuple[int, int]]
         top *= 2
         differ = 2 * top * (1 - similarity) / (1 + similarity)  # shingles in one of two similar sets only
         groups = SPARE
-        while True:  # until enough groups keep two equal partitions
-            equal = math.exp(-differ / (3 * groups))
-            if groups * (3 * equal**2 - 2 * equal**3) >= 28:
+        while True:  # until enough subsets stay equal
+            equal = math.exp(-differ / (GROUP * groups))  # chance that a partition has no difference
+            if GROUP * groups * equal ** (GROUP - 1) >= 28:
                 break
             groups += 1 + groups // 50
-        bands.append((top, 3 * groups))
+        bands.append((top, GROUP * groups))
     return bands
 
 
@@ -116,13 +117,15 @@ def set_signatures(shingles: np.ndarray, bands: list[tuple[int, int]], similarit
         else:
             edges = np.searchsorted(shingles >> np.uint64(32), (np.arange(parts + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(parts))
             sums = np.r_[np.uint64(0), np.cumsum(shingles)]
-            content = (sums[edges[1:]] - sums[edges[:-1]]).reshape(-1, 3)
+            content = (sums[edges[1:]] - sums[edges[:-1]]).reshape(-1, GROUP)
             group = np.arange(len(content), dtype=np.uint64)
             found = []
-            for left_out in range(3):
-                a, b = (content[:, i] for i in range(3) if i != left_out)
-                name = scramble(a * MIX + scramble(b + group * np.uint64(3) + np.uint64(left_out)))
-                found.append(name[(a != 0) | (b != 0)])
+            for left_out in range(GROUP):
+                name, filled = group * np.uint64(GROUP) + np.uint64(left_out), np.zeros(len(content), bool)
+                for i in range(GROUP):
+                    if i != left_out:
+                        name, filled = scramble(name * MIX + content[:, i]), filled | (content[:, i] != 0)
+                found.append(name[filled])
             found = np.concatenate(found)
         out.append((found << np.uint64(BAND_BITS)) | np.uint64(band))
     return np.concatenate(out).view(np.int64)
