@@ -19,7 +19,7 @@ a large group.
 
 In small sets each shingle is a signature, and the result is exact. In larger
 ones a pair exactly at the threshold fails to share enough signatures with a
-probability below one in ten million, and closer pairs far less often.
+probability below one in a million, and closer pairs far less often.
 
 Texts that are null, empty or hold white space only have no shingles and link
 with nothing. Texts with fewer words than a shingle have their whole sequence
