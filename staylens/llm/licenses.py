@@ -79,7 +79,8 @@ def notice_places(texts: DataFrame, rare: int = 6, agree: int = 3) -> DataFrame:
     """
     spark = texts.sparkSession
     listed = [(i, label, key, word, place) for i, (label, key, notice) in enumerate(NOTICES) for place, word in enumerate(notice.split())]
-    listing = spark.createDataFrame(listed, "notice int, label string, phrase string, word string, place int")
+    names = ("notice", "label", "phrase", "word", "place")
+    listing = spark.range(1).select(F.inline(F.array(*[F.struct(*[F.lit(x).alias(n) for n, x in zip(names, row)]) for row in listed])))
     known = F.array(*[F.lit(word) for word in sorted({row[3] for row in listed})])
     used = (texts.select(F.explode(F.array_intersect(F.split("words", " "), known)).alias("word"))
             .groupBy("word").agg(F.count(F.lit(1)).alias("texts")))
