@@ -11,13 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text that the snapshot files use for a missing value (the default
-# missing-value tokens of the CSV reader the files were made for).
-MISSING_TOKENS = [
-    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
-    "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a",
-    "nan", "null",
-]
+# Text that the snapshot files use for a missing rate or score.
+MISSING_TOKENS = ["", "N/A", "NaN", "NA", "null"]
 
 PRICE_TYPE = "decimal(18,2)"
 

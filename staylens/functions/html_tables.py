@@ -26,7 +26,11 @@ ROW_SCHEMA = ("page_id long, fetched_at timestamp, table_pos int, table_class st
 
 
 class _TableRows(HTMLParser):
-    """Collect (table position, class, row position, cells, first link) for every tbody row."""
+    """Collect (table position, class, row position, cells, first link) for every tbody row.
+
+    Each table also gives one row at position -1 without cells, so a table
+    with an empty body is known too.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -41,6 +45,7 @@ class _TableRows(HTMLParser):
         if tag == "table":
             self._tables.append({"pos": self._n_tables, "class": dict(attrs).get("class"),
                                  "in_body": False, "rows": 0})
+            self.rows.append((self._n_tables, dict(attrs).get("class"), -1, None, None, None))
             self._n_tables += 1
         elif not self._tables:
             return
@@ -76,7 +81,7 @@ class _TableRows(HTMLParser):
 
 
 def table_rows(html: str | None) -> list[tuple]:
-    """Every tbody row of every table in one page, malformed ones included."""
+    """Every table and tbody row of one page, malformed ones included."""
     if not html:
         return []
     parser = _TableRows()
@@ -100,5 +105,5 @@ def page_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for row in table_rows(html):
                 out.append((page_id, fetched_at) + row)
         frame = pd.DataFrame(out, columns=columns)
-        frame["fetched_at"] = pd.to_datetime(frame["fetched_at"], utc=True)
+        frame["fetched_at"] = pd.to_datetime(frame["fetched_at"])
         yield frame.astype({"page_id": "int64", "table_pos": "int32", "row_pos": "int32"})

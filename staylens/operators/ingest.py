@@ -8,7 +8,7 @@ and recording the status of every link, for all cities in one job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions import cleaning as C
@@ -20,7 +20,7 @@ MANIFEST_SCHEMA = "array<struct<url:string,date:string,city:string,file:string>>
 # ---------------------------------------------------------------- index pages
 
 def page_table_rows(pages: DataFrame) -> DataFrame:
-    """Every tbody row of every table of every page, parsed on the executors."""
+    """Every table (row_pos -1) and tbody row of every page, parsed on the executors."""
     return (pages.select("page_id", "fetched_at", "html")
             .mapInPandas(html_tables.page_rows, html_tables.ROW_SCHEMA))
 
@@ -35,12 +35,9 @@ def _classified(rows: DataFrame) -> DataFrame:
     })
 
 
-def _kept_rows(classified: DataFrame) -> DataFrame:
-    return classified.filter(
-        F.col("is_city_table")
-        & F.coalesce(F.col("first_cell") != "N/A", F.lit(False))
-        & F.col("href").isNotNull()
-        & F.col("date").isNotNull())
+def _is_kept() -> Column:
+    return (F.col("is_city_table") & F.coalesce(F.col("first_cell") != "N/A", F.lit(False))
+            & F.col("href").isNotNull() & F.col("date").isNotNull())
 
 
 def extract_manifest(pages: DataFrame) -> DataFrame:
@@ -55,17 +52,12 @@ def extract_manifest(pages: DataFrame) -> DataFrame:
 def manifest_from_rows(table_rows: DataFrame) -> DataFrame:
     """extract_manifest over rows already read from the pages (see :func:`page_table_rows`)."""
     rows = _classified(table_rows).filter(F.col("is_city_table"))
-    tables = rows.select("city", "fetched_at", "page_id", "table_pos").distinct()
+    kept = F.when(_is_kept(), F.struct("row_pos", "href", "date", "file"))
+    tables = rows.groupBy("city", "fetched_at", "page_id", "table_pos").agg(F.collect_list(kept).alias("items"))
     last = tables.groupBy("city").agg(
-        F.max(F.struct("fetched_at", "page_id", "table_pos")).alias("t"))
-    last = last.select("city", F.col("t.fetched_at").alias("fetched_at"),
-                       F.col("t.page_id").alias("page_id"), F.col("t.table_pos").alias("table_pos"))
-    kept = _kept_rows(rows).join(last, ["city", "fetched_at", "page_id", "table_pos"], "left_semi")
-    w = Window.partitionBy("city").orderBy("row_pos")
-    return kept.select(
-        "city", (F.row_number().over(w) - 1).cast("int").alias("pos"),
-        F.col("href").alias("url"), "date", "file",
-    )
+        F.max_by("items", F.struct("fetched_at", "page_id", "table_pos")).alias("items"))
+    return last.select("city", F.posexplode(F.array_sort("items")).alias("pos", "item")).select(
+        "city", "pos", F.col("item.href").alias("url"), "item.date", "item.file")
 
 
 def extract_skips(pages: DataFrame) -> DataFrame:
@@ -75,7 +67,7 @@ def extract_skips(pages: DataFrame) -> DataFrame:
     return c.agg(
         F.count_distinct(F.when(~city_row, F.struct("page_id", "table_pos"))).alias("skipped_tables"),
         F.count_if(city_row & (F.col("first_cell") == "N/A")).alias("undated_rows"),
-        F.count_if(city_row & F.col("href").isNull()).alias("rows_without_link"),
+        F.count_if(city_row & (F.col("row_pos") >= 0) & F.col("href").isNull()).alias("rows_without_link"),
         F.count_if(city_row & (F.col("first_cell") != "N/A") & F.col("date").isNull())
         .alias("rows_bad_date"),
     )
@@ -83,7 +75,7 @@ def extract_skips(pages: DataFrame) -> DataFrame:
 
 def publication_rows(pages: DataFrame) -> DataFrame:
     """Kept rows of every city table of every page (not only the last table per city)."""
-    return _kept_rows(_classified(page_table_rows(pages)))
+    return _classified(page_table_rows(pages)).filter(_is_kept())
 
 
 def publication_timeline(pages: DataFrame) -> DataFrame:
@@ -100,10 +92,23 @@ def publication_timeline(pages: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- manifests
 
+def is_json_array(c: Column | str) -> Column:
+    """True when text is exactly one valid JSON array.
+
+    ``from_json`` alone also reads a single object, and an array with text
+    after it. Here the text is followed by a second element inside an outer
+    array, which only reads as two elements if the text is one whole value.
+    """
+    text = F.col(c) if isinstance(c, str) else c
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(', "end"]')), "array<string>")
+    whole = (F.size(pair) == 2) & (F.element_at(pair, -1) == "end")
+    return F.coalesce(F.ltrim(text, F.lit(C.WHITESPACE)).startswith("[") & whole, F.lit(False))
+
+
 def manifest_entries(docs: DataFrame) -> DataFrame:
-    """One row per element of every manifest body that parses as a JSON array, position kept."""
-    parsed = docs.select("doc_id", "city", "written_at",
-                         F.from_json("body", MANIFEST_SCHEMA).alias("items"))
+    """One row per element of every manifest body that is a valid JSON array, position kept."""
+    parsed = docs.filter(is_json_array("body")).select(
+        "doc_id", "city", "written_at", F.from_json("body", MANIFEST_SCHEMA).alias("items"))
     return parsed.select(
         "doc_id", "city", "written_at", F.posexplode("items").alias("pos", "item"),
     ).select(
@@ -115,13 +120,13 @@ def manifest_entries(docs: DataFrame) -> DataFrame:
 
 def invalid_manifests(docs: DataFrame) -> DataFrame:
     """Manifest writes whose body is not a JSON array."""
-    return (docs.filter(F.from_json("body", MANIFEST_SCHEMA).isNull())
+    return (docs.filter(~is_json_array("body"))
             .select("doc_id", "city", "written_at"))
 
 
 def latest_manifests(docs: DataFrame) -> DataFrame:
     """Per city, the latest valid manifest write (ties: larger doc_id)."""
-    valid = docs.filter(F.from_json("body", MANIFEST_SCHEMA).isNotNull())
+    valid = docs.filter(is_json_array("body"))
     latest = valid.groupBy("city").agg(F.max(F.struct("written_at", "doc_id")).alias("w"))
     return latest.select("city", F.col("w.doc_id").alias("doc_id"))
 
@@ -186,7 +191,7 @@ def destination_collisions(docs: DataFrame) -> DataFrame:
 
 def manifest_changes(docs: DataFrame) -> DataFrame:
     """Links added or dropped between consecutive valid manifest writes of a city."""
-    valid = docs.filter(F.from_json("body", MANIFEST_SCHEMA).isNotNull()).select(
+    valid = docs.filter(is_json_array("body")).select(
         "doc_id", "city", "written_at")
     w = Window.partitionBy("city").orderBy("written_at", "doc_id")
     pairs = (valid.withColumn("previous_doc_id", F.lag("doc_id").over(w))

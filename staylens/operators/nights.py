@@ -11,7 +11,7 @@ more than one listing's calendar at a time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from staylens.functions.cleaning import PRICE_TYPE
@@ -152,13 +152,7 @@ def booking_pickup(calendar: DataFrame) -> DataFrame:
     v = calendar_values(calendar)
     per_date = v.groupBy(*KEY, "date").agg(
         F.count_distinct(F.when(~F.col("is_available"), F.col("listing_id"))).alias("booked"))
-    prev = previous_snapshots(v).filter(F.col("previous_snapshot").isNotNull())
-    cur = per_date.join(prev, KEY)
-    before = per_date.select(F.col("city").alias("b_city"), F.col("snapshot").alias("b_snapshot"),
-                             F.col("date").alias("b_date"), F.col("booked").alias("booked_before"))
-    both = cur.join(before, (cur.city == before.b_city) & (cur.previous_snapshot == before.b_snapshot)
-                    & (cur.date == before.b_date))
-    return both.select(
+    return _after_previous(per_date, v, Window.partitionBy("city", "date"), {"booked_before": "booked"}).select(
         "city", "snapshot", "previous_snapshot", "date", "booked_before",
         F.col("booked").alias("booked_now"), (F.col("booked") - F.col("booked_before")).alias("pickup"))
 
@@ -184,16 +178,31 @@ def inferred_stays(calendar: DataFrame) -> DataFrame:
     return stays.select(*LISTING, "start_date", "end_date", "nights")
 
 
+def _after_previous(rows: DataFrame, calendar: DataFrame, group: WindowSpec, before: dict[str, str]) -> DataFrame:
+    """Rows whose group also has a row in the city's previous snapshot, with values of that row.
+
+    ``group`` holds at most one row per snapshot; ``before`` maps new columns
+    to those they are taken from. Each row looks back once, so the rows are not
+    joined with themselves.
+    """
+    w = group.orderBy("snapshot")
+    seen = rows.withColumns({"seen_before": F.lag("snapshot").over(w)} | {
+        name: F.lag(source).over(w) for name, source in before.items()})
+    previous = previous_snapshots(calendar).filter(F.col("previous_snapshot").isNotNull())
+    return seen.join(previous, KEY).filter(F.col("seen_before") == F.col("previous_snapshot"))
+
+
 def _consecutive_nights(calendar: DataFrame) -> DataFrame:
-    """Listing nights present in a snapshot and in the city's previous snapshot, side by side."""
-    nights = listing_nights(calendar)
-    prev = previous_snapshots(nights).filter(F.col("previous_snapshot").isNotNull())
-    cur = nights.join(prev, KEY)
-    old = nights.select(F.col("city").alias("o_city"), F.col("snapshot").alias("o_snapshot"),
-                        F.col("listing_id").alias("o_listing_id"), F.col("date").alias("o_date"),
-                        F.col("any_available").alias("was_available"), F.col("price").alias("old_price"))
-    return cur.join(old, (cur.city == old.o_city) & (cur.previous_snapshot == old.o_snapshot)
-                    & (cur.listing_id == old.o_listing_id) & (cur.date == old.o_date))
+    """Listing nights present in a snapshot and in the city's previous snapshot, side by side.
+
+    One partitioning by city and listing serves both the nights and the look
+    back over snapshots.
+    """
+    values = calendar_values(calendar)
+    nights = (values.filter(F.col("listing_id").isNotNull()).repartition("city", "listing_id").groupBy(*NIGHT)
+              .agg(F.max("is_available").alias("any_available"), F.max("price").alias("price")))
+    return _after_previous(nights, values, Window.partitionBy("city", "listing_id", "date"),
+                           {"was_available": "any_available", "old_price": "price"})
 
 
 def availability_flips(calendar: DataFrame) -> DataFrame:

@@ -122,62 +122,78 @@ def listing_churn(listings: DataFrame) -> DataFrame:
         *KEY, "previous_snapshot", "listings", "added", "removed", "kept")
 
 
-# Rows left tied by loaded_at, price text and name are ordered by these, so
-# the chosen row never depends on the order rows arrive in.
-def _tie_break() -> list[Column]:
-    return [F.col("host_id").desc_nulls_last(), F.col("room_type").asc_nulls_last(),
-            F.col("accommodates").desc_nulls_last(), F.col("neighbourhood").asc_nulls_last()]
-
-
-def _one_row_per_snapshot(listings: DataFrame, partition: list[str]) -> Column:
-    """Rank rows: latest loaded_at, then largest price text, then smallest name, nulls last."""
-    w = Window.partitionBy(*partition).orderBy(
-        F.col("loaded_at").desc_nulls_last(), F.col("price").desc_nulls_last(),
-        F.col("name").asc_nulls_last(), *_tie_break())
-    return F.row_number().over(w)
+def _newest_first() -> list[Column]:
+    """Order of rows that compete for one snapshot: a total order of values, never of arrival."""
+    return [F.col("loaded_at").desc_nulls_last(), F.col("price").desc_nulls_last(), F.col("name").asc_nulls_last(),
+            F.col("host_id").desc_nulls_last(), F.col("room_type").desc_nulls_last(),
+            F.col("accommodates").desc_nulls_last(), F.col("neighbourhood").desc_nulls_last()]
 
 
 TRACKED = ["host_id", "room_type", "accommodates", "price", "neighbourhood"]
 
 
-def listing_history_scd(listings: DataFrame) -> DataFrame:
-    """Type-2 history of each listing: one version per unbroken run of unchanged tracked values.
+def merged_history(arrived: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Listing versions of ``stored`` and the rows of ``arrived`` together.
 
-    The window is per city and listing id, so a task holds one listing's
-    snapshots at a time.
+    ``stored`` is an earlier result. Its column ``seen`` holds each version's
+    snapshots with the values that rank redeliveries, so a late file can split
+    or extend any version, and merging the same rows again changes nothing.
+    Windows are per city and listing id: a task holds one listing at a time.
     """
-    one = (listings.withColumn("rk", _one_row_per_snapshot(listings, ["city", "id", "snapshot"]))
-           .filter(F.col("rk") == 1).select("city", "id", "snapshot", *TRACKED))
+    rows = arrived.select("city", "id", "snapshot", "loaded_at", "name", *TRACKED)
+    if stored is not None:
+        rows = rows.unionByName(stored.select("city", "id", *TRACKED, F.inline("seen")))
+    best = Window.partitionBy("city", "id", "snapshot").orderBy(*_newest_first())
+    one = rows.withColumn("rk", F.row_number().over(best)).filter("rk = 1")
     w = Window.partitionBy("city", "id").orderBy("snapshot")
-    changed = F.lit(False)
-    for c in TRACKED:
-        changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(w))
-    starts = one.withColumn("is_start", F.lag("snapshot").over(w).isNull() | changed).filter("is_start")
-    w2 = Window.partitionBy("city", "id").orderBy("snapshot")
-    versions = starts.withColumn("valid_to", F.lead("snapshot").over(w2))
-    return versions.select(
-        "city", "id", F.col("snapshot").alias("valid_from"), "valid_to",
-        F.col("valid_to").isNull().alias("is_current"), *TRACKED,
-    )
+    tracked = F.struct(*TRACKED)
+    starts = (F.row_number().over(w) == 1) | ~tracked.eqNullSafe(F.lag(tracked).over(w))
+    one = one.withColumn("starts", starts.cast("int")).withColumn("version", F.sum("starts").over(w))
+    versions = one.groupBy("city", "id", "version").agg(
+        F.min("snapshot").alias("valid_from"), F.min_by(tracked, "snapshot").alias("values"),
+        F.array_sort(F.collect_list(F.struct("snapshot", "loaded_at", "name"))).alias("seen"))
+    valid_to = F.lead("valid_from").over(Window.partitionBy("city", "id").orderBy("valid_from"))
+    return versions.withColumn("valid_to", valid_to).select(
+        "city", "id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), "values.*", "seen")
+
+
+def listing_history_scd(listings: DataFrame) -> DataFrame:
+    """Type-2 history of each listing: one version per unbroken run of unchanged tracked values."""
+    return merged_history(listings).drop("seen")
 
 
 CURRENT_COLUMNS = ["city", "id", "snapshot", "host_id", "name", "room_type", "accommodates", "price",
                    "review_scores_rating", "loaded_at"]
 
 
+def merged_current(arrived: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Newest row of each listing among ``stored`` (an earlier result) and ``arrived``.
+
+    ``snapshots`` keeps every snapshot a listing was seen in, so counts stay
+    exact however often and in whatever order files are merged.
+    """
+    columns = [*CURRENT_COLUMNS, "neighbourhood", "snapshots"]
+    rows = (arrived.filter(F.col("city").isNotNull() & F.col("id").isNotNull())
+            .withColumn("snapshots", F.array("snapshot")).select(*columns))
+    if stored is not None:
+        rows = rows.unionByName(stored.select(*columns))
+    listing = Window.partitionBy("city", "id")
+    newest = listing.orderBy(F.col("snapshot").desc(), *_newest_first(), F.col("review_scores_rating").desc_nulls_last())
+    out = rows.withColumns({
+        "rk": F.row_number().over(newest),
+        "snapshots": F.array_sort(F.array_distinct(F.flatten(F.collect_list("snapshots").over(listing))))})
+    return out.filter("rk = 1").select(
+        *CURRENT_COLUMNS, F.array_min("snapshots").alias("first_seen"),
+        F.size("snapshots").cast("long").alias("snapshots_seen"), "neighbourhood", "snapshots")
+
+
 def current_listings(listings: DataFrame) -> DataFrame:
     """Each listing's row from its newest snapshot, with first_seen and snapshots_seen.
 
     The choice depends only on row values, never on arrival order, so a file
     loaded late for an older snapshot cannot replace a newer row.
     """
-    w = Window.partitionBy("city", "id").orderBy(
-        F.col("snapshot").desc(), F.col("loaded_at").desc_nulls_last(),
-        F.col("price").desc_nulls_last(), F.col("name").asc_nulls_last(), *_tie_break())
-    seen = listings.groupBy("city", "id").agg(
-        F.min("snapshot").alias("first_seen"), F.count_distinct("snapshot").alias("snapshots_seen"))
-    newest = listings.withColumn("rk", F.row_number().over(w)).filter(F.col("rk") == 1)
-    return newest.select(*CURRENT_COLUMNS).join(seen, ["city", "id"])
+    return merged_current(listings).drop("neighbourhood", "snapshots")
 
 
 def chained_price_index(listings: DataFrame) -> DataFrame:

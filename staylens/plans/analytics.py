@@ -177,7 +177,8 @@ WITH one AS (
   SELECT city, id, snapshot, host_id, room_type, accommodates, price, neighbourhood FROM (
     SELECT *, row_number() OVER (PARTITION BY city, id, snapshot
                                  ORDER BY loaded_at DESC NULLS LAST, price DESC NULLS LAST, name ASC NULLS LAST,
-                                          host_id DESC NULLS LAST, room_type ASC NULLS LAST, accommodates DESC NULLS LAST, neighbourhood ASC NULLS LAST) AS rk
+                                          host_id DESC NULLS LAST, room_type DESC NULLS LAST, accommodates DESC NULLS LAST,
+                                          neighbourhood DESC NULLS LAST) AS rk
     FROM listing_snapshots) WHERE rk = 1
 ),
 lagged AS (
@@ -205,7 +206,8 @@ CURRENT_LISTINGS_UPSERT_SQL = """
 WITH n AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY city, id ORDER BY snapshot DESC,
                    loaded_at DESC NULLS LAST, price DESC NULLS LAST, name ASC NULLS LAST,
-                   host_id DESC NULLS LAST, room_type ASC NULLS LAST, accommodates DESC NULLS LAST, neighbourhood ASC NULLS LAST) AS rk
+                   host_id DESC NULLS LAST, room_type DESC NULLS LAST, accommodates DESC NULLS LAST,
+                   neighbourhood DESC NULLS LAST, review_scores_rating DESC NULLS LAST) AS rk
                  FROM listing_snapshots) WHERE rk = 1
 ),
 s AS (SELECT city, id, min(snapshot) AS first_seen, count(DISTINCT snapshot)::BIGINT AS snapshots_seen

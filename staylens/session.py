@@ -73,6 +73,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on whatever file system ``path`` names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A path under the checkpoint root for intermediate tables of a job."""
     return os.path.join(checkpoint_root(spark), *parts)

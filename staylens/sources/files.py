@@ -12,12 +12,13 @@ multi-line files are read one task per file; convert them once with
 
 from __future__ import annotations
 
-import gzip
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.functions.cleaning import parse_iso_date
+from staylens.operators.ingest import MANIFEST_SCHEMA, is_json_array
 from staylens.operators.ingest import SNAPSHOT_FILE as SNAPSHOT_NAME
 
 KEY = ["city", "snapshot"]
@@ -32,22 +33,35 @@ def discover_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv.gz")
              .option("recursiveFileLookup", "true").load(root).select("path"))
-    name = F.regexp_extract("path", r"([^/]+)$", 1)
-    city = F.regexp_extract("path", r"([^/]+)/[^/]+$", 1)
-    return files.select(
-        "path", city.alias("city"),
-        F.try_to_date(F.concat(F.regexp_extract(name, SNAPSHOT_NAME, 1), F.lit("-"),
-                               F.regexp_extract(name, SNAPSHOT_NAME, 2), F.lit("-01")), "yyyy-MM-dd")
-        .alias("snapshot"),
-        F.regexp_extract(name, SNAPSHOT_NAME, 3).alias("source"),
-    ).filter(name.rlike(SNAPSHOT_NAME) & F.col("snapshot").isNotNull())
+    named = files.filter(F.regexp_extract("path", r"([^/]+)$", 1).rlike(SNAPSHOT_NAME))
+    return named.select("path", *_place()).filter(F.col("snapshot").isNotNull())
 
 
-def _header(path: str) -> str:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    opener = gzip.open if local.endswith(".gz") else open
-    with opener(local, "rt", encoding="utf-8") as f:
-        return f.readline().rstrip("\r\n")
+def _place() -> list[Column]:
+    """City, snapshot and source named by a snapshot file's path (column path)."""
+    name = F.regexp_extract("path", r"([^/]+)$", 1)
+    day = F.concat_ws("-", F.regexp_extract(name, SNAPSHOT_NAME, 1), F.regexp_extract(name, SNAPSHOT_NAME, 2), F.lit("01"))
+    return [F.url_decode(F.replace(F.regexp_extract("path", r"([^/]+)/[^/]+$", 1), F.lit("+"), F.lit("%2B"))).alias("city"),
+            F.try_to_date(day, "yyyy-MM-dd").alias("snapshot"), F.regexp_extract(name, SNAPSHOT_NAME, 3).alias("source")]
+
+
+def _headers(files: DataFrame) -> DataFrame:
+    """Header line of each file (path, content), unpacked on the executors as far as its first line break."""
+    def first_lines(batches):
+        import zlib
+
+        import pandas as pd
+        for batch in batches:
+            lines = []
+            for content in batch["content"]:
+                unpack, head = zlib.decompressobj(wbits=31), b""
+                for start in range(0, len(content), 4096):
+                    head += unpack.decompress(content[start:start + 4096])
+                    if b"\n" in head or unpack.eof:
+                        break
+                lines.append(head.split(b"\n")[0].decode("utf-8").rstrip("\r"))
+            yield pd.DataFrame({"path": batch["path"], "header": lines})
+    return files.select("path", "content").mapInPandas(first_lines, "path string, header string")
 
 
 def scan_snapshot(spark: SparkSession, root: str, source: str,
@@ -56,32 +70,30 @@ def scan_snapshot(spark: SparkSession, root: str, source: str,
 
     ``source`` is 'listings' or 'calendar' (any case). Adds city and
     snapshot from the path; ``fields`` keeps those columns (all when None).
-    The header of each file is read on the driver (one line per file); the
-    rows are read by Spark, one header group at a time.
+    All reading is Spark's, so ``root`` may be on any storage that Spark
+    reaches. The driver gets file paths grouped by header, no file contents.
     """
     source = source.lower()
     if source not in SOURCES:
         raise ValueError(f"source must be one of {SOURCES}, not {source!r}")
-    files = discover_snapshots(spark, root).filter(F.col("source") == source)
-    meta = files.collect()
-    if not meta:
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", f"*-{source}.csv.gz")
+             .option("recursiveFileLookup", "true").load(root))
+    files = files.filter(F.regexp_extract("path", r"([^/]+)$", 1).rlike(SNAPSHOT_NAME))
+    groups = _headers(files).groupBy("header").agg(F.array_sort(F.collect_list("path")).alias("paths")).collect()
+    if not groups:
         raise FileNotFoundError(f"no {source} files under {root}")
-    groups: dict[str, list[str]] = {}
-    for row in meta:
-        groups.setdefault(_header(row["path"]), []).append(row["path"])
-    keys = files.select(F.col("path").alias("_path"), "city", "snapshot")
     parts = []
-    for header, paths in groups.items():
+    for header, paths in sorted(groups):
         df = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-              .option("inferSchema", False).csv(paths)
-              .withColumn("_path", F.col("_metadata.file_path")))
-        cols = fields if fields is not None else [c for c in df.columns if c != "_path"]
+              .option("inferSchema", False).csv(paths))
+        cols = fields if fields is not None else df.columns
         missing = [c for c in cols if c not in df.columns]
         if missing:
             raise KeyError(f"columns {missing} not in files with header {header!r}")
-        parts.append(df.select("_path", *cols))
+        parts.append(df.select(F.col("_metadata.file_path").alias("path"), *cols))
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    return stacked.join(F.broadcast(keys), "_path").drop("_path")
+    city, snapshot, _ = _place()
+    return stacked.select(*[c for c in stacked.columns if c != "path"], city, snapshot)
 
 
 def snapshots_to_parquet(df: DataFrame, path: str) -> None:
@@ -90,9 +102,6 @@ def snapshots_to_parquet(df: DataFrame, path: str) -> None:
      .partitionBy(*KEY).parquet(path))
 
 
-MANIFEST_ITEMS = "array<struct<url:string,date:string,city:string,file:string>>"
-
-
 def scan_manifests(spark: SparkSession, root: str) -> DataFrame:
     """Per-city manifest files ``<root>/<city>.json``: one row per element with its position.
 
@@ -101,10 +110,10 @@ def scan_manifests(spark: SparkSession, root: str) -> DataFrame:
     files = (spark.read.option("pathGlobFilter", "*.json").text(root, wholetext=True)
              .withColumn("path", F.col("_metadata.file_path")))
     city = F.regexp_extract("path", r"([^/]+)\.json$", 1)
-    items = files.select(city.alias("city"), F.from_json("value", MANIFEST_ITEMS).alias("items"))
+    items = files.filter(is_json_array("value")).select(city.alias("city"), F.from_json("value", MANIFEST_SCHEMA).alias("items"))
     return items.select("city", F.posexplode("items").alias("pos", "item")).select(
         "city", F.col("pos").cast("int"), F.col("item.url").alias("url"),
-        F.to_date("item.date").alias("date"), F.col("item.file").alias("file"))
+        parse_iso_date("item.date").alias("date"), F.col("item.file").alias("file"))
 
 
 def scan_link_list(spark: SparkSession, path: str) -> DataFrame:

@@ -29,7 +29,9 @@ DOCS_SCHEMA = "doc_id long, city string, written_at timestamp, body string"
 
 
 def test_table_rows_reads_every_body_row():
-    rows = table_rows(PAGE)
+    found = table_rows(PAGE)
+    assert [r[0] for r in found if r[2] == -1] == [0, 1, 2]  # one row for each table itself
+    rows = [r for r in found if r[2] >= 0]
     assert len(rows) == 7
     assert rows[2][4] == "https://example.org/alpha/2021-03-05/listings.csv.gz?a=1&b=2"
     assert rows[3][4] is None

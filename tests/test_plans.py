@@ -32,6 +32,11 @@ def test_daily_summary_scans_the_calendar_once(spark, tables_dir):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+def test_quality_report_scans_the_calendar_once(spark, tables_dir):
+    plan = _plan(analytics.calendar_quality_report(spark, tables_dir))
+    assert len(re.findall(r"calendar_days\.parquet", plan)) == 1
+
+
 def test_one_snapshot_filter_reaches_the_scan(spark, tables_dir):
     df = market.daily_market(spark, tables_dir)
     text = df._jdf.queryExecution().executedPlan().toString()
@@ -46,10 +51,10 @@ def test_one_snapshot_filter_reaches_the_scan(spark, tables_dir):
 def test_no_python_and_no_global_window(spark, tables_dir, job):
     plan = _plan(job(spark, tables_dir))
     assert not any(node in plan for node in PYTHON_NODES)
-    # Every window is partitioned: a window spec without a partition key would read
-    # "windowspecdefinition(<order>..." with no leading partition expression.
+    # Every window is partitioned: a window spec starts with its partition keys, and
+    # without any with an ordering ("date ASC NULLS FIRST") or the frame.
     for spec in re.findall(r"windowspecdefinition\(([^)]*)\)", plan):
-        assert not spec.strip().startswith("specifiedwindowframe"), spec
+        assert not re.search(r" (ASC|DESC) NULLS|specifiedwindowframe", spec.split(",")[0]), spec
 
 
 def test_page_reader_is_the_only_python_step(spark, tables_dir):
