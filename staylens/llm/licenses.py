@@ -15,12 +15,11 @@ the labels that notices give. Extra columns are ignored.
 
 from __future__ import annotations
 
-import string
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.quality import let
+from staylens.session import checkpoint_root
 
 # Phrase and label of licences named outright.
 PHRASES = {
@@ -50,12 +49,14 @@ NOTICES = [
     ("cc-by", "creative commons attribution",
      "this work is licensed under a creative commons attribution 4 0 international license"),
 ]
+INDEX = ("notice", "label", "phrase", "word", "place")
 SIGNS = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 
 
 def plain_words(text: Column) -> Column:
-    """The text's words in lower case (A to Z), with single spaces between."""
-    lowered = F.translate(F.coalesce(text.cast("string"), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    """The text's words with A to Z in lower case and single spaces between."""
+    # lower() also changes other letters, which no phrase has; only the Kelvin sign would become one of a to z.
+    lowered = F.lower(F.replace(F.coalesce(text.cast("string"), F.lit("")), F.lit("\u212a"), F.lit("\u0138")))
     return F.trim(F.regexp_replace(lowered, SIGNS, " "))
 
 
@@ -71,49 +72,68 @@ def phrase_starts(words: Column, phrase: str) -> Column:
     return F.when(F.contains(words, F.lit(phrase)), add).otherwise(none)
 
 
-def notice_places(texts: DataFrame, rare: int = 6, agree: int = 3) -> DataFrame:
-    """Labels of quoted notices: doc_id, label, share of the notice's rare words that agree on one place.
+def constant_rows(spark: SparkSession, names: tuple[str, ...], rows: list[tuple]) -> DataFrame:
+    """A small table of constants."""
+    return spark.range(1).select(F.inline(F.array(*[F.struct(*[F.lit(x).alias(n) for n, x in zip(names, row)]) for row in rows])))
 
-    ``texts`` has doc_id and words. Each notice is indexed by its ``rare``
-    rarest words in the corpus; ``agree`` of them must fit one place.
-    """
-    spark = texts.sparkSession
+
+def rare_words(texts: DataFrame, rare: int) -> list[tuple]:
+    """The ``rare`` words of each notice that the fewest texts use, with their places: rows of INDEX."""
     listed = [(i, label, key, word, place) for i, (label, key, notice) in enumerate(NOTICES) for place, word in enumerate(notice.split())]
-    names = ("notice", "label", "phrase", "word", "place")
-    listing = spark.range(1).select(F.inline(F.array(*[F.struct(*[F.lit(x).alias(n) for n, x in zip(names, row)]) for row in listed])))
     known = F.array(*[F.lit(word) for word in sorted({row[3] for row in listed})])
     used = (texts.select(F.explode(F.array_intersect(F.split("words", " "), known)).alias("word"))
             .groupBy("word").agg(F.count(F.lit(1)).alias("texts")))
     by_rarity = Window.partitionBy("notice").orderBy(F.coalesce("texts", F.lit(0)), "word", "place")
-    index = listing.join(used, "word", "left").withColumn("order", F.row_number().over(by_rarity)).filter(F.col("order") <= rare).drop("order", "texts")
-    # At most ``rare`` words for each of the constant notices.
-    wanted = sorted({row["word"] for row in index.select("word").collect()})
-    hits = let(F.split("words", " "), lambda words: F.when(F.arrays_overlap(words, F.array(*[F.lit(w) for w in wanted])), F.filter(
-        F.transform(words, lambda word, at: F.struct(word.alias("word"), at.alias("at"))), lambda hit: hit["word"].isin(wanted))))
-    phrases = sorted({key for _, key, _ in NOTICES})
-    quoted = F.filter(F.array(*[F.when(F.contains("words", F.lit(p)), F.lit(p)) for p in phrases]), lambda p: p.isNotNull())
-    found = (texts.select("doc_id", hits.alias("hits"), quoted.alias("quoted")).select("doc_id", "quoted", F.explode("hits").alias("hit"))
-             .select("doc_id", "quoted", "hit.*").join(F.broadcast(index), "word")
+    index = (constant_rows(texts.sparkSession, INDEX, listed).join(used, "word", "left")
+             .withColumn("order", F.row_number().over(by_rarity)).filter(F.col("order") <= rare))
+    return [tuple(row) for row in index.select(*INDEX).collect()]  # at most ``rare`` rows for each of the constant notices
+
+
+def index_hits(words: Column, index: list[tuple]) -> Column:
+    """Indexed words of a text with their places (from 0); null if there are none."""
+    wanted = sorted({row[3] for row in index})
+    return let(F.split(words, " "), lambda split: F.when(F.arrays_overlap(split, F.array(*[F.lit(w) for w in wanted])), F.filter(
+        F.transform(split, lambda word, at: F.struct(word.alias("word"), at.alias("at"))), lambda hit: hit["word"].isin(wanted))))
+
+
+def quoted_notices(read: DataFrame, index: list[tuple], rare: int, agree: int) -> DataFrame:
+    """doc_id, labels of the notices it quotes, largest share of a notice's rare words that agree on one place.
+
+    ``read`` has doc_id, hits and the key phrases found (phrases).
+    """
+    postings = F.broadcast(constant_rows(read.sparkSession, INDEX, index))
+    found = (read.select("doc_id", "phrases", F.explode("hits").alias("hit")).select("doc_id", "phrases", "hit.*").join(postings, "word")
              .groupBy("doc_id", "notice", "label", (F.col("at") - F.col("place")).alias("begin"))
-             .agg(F.countDistinct("place").alias("fitting"), F.max(F.array_contains("quoted", F.col("phrase"))).alias("verified")))
+             .agg(F.countDistinct("place").alias("fitting"), F.max(F.array_contains("phrases", F.col("phrase"))).alias("verified")))
     return (found.filter((F.col("fitting") >= agree) & F.col("verified"))
-            .groupBy("doc_id", "label").agg((F.max("fitting") / rare).alias("share")))
+            .groupBy("doc_id").agg(F.collect_set("label").alias("quoted"), (F.max("fitting") / rare).alias("share")))
+
+
+def present(texts: list[tuple[Column, str]]) -> Column:
+    """The names whose condition holds."""
+    return F.filter(F.array(*[F.when(holds, F.lit(name)) for holds, name in texts]), lambda name: name.isNotNull())
 
 
-def find_licenses(docs: DataFrame) -> DataFrame:
+def find_licenses(docs: DataFrame, rare: int = 6, agree: int = 3) -> DataFrame:
     """Per text: n_words, places of the fixed phrases, their labels, all labels and a score.
 
-    The score is 1 for a licence named outright, else the share of a quoted
-    notice's rare words that fit its place, else 0.
+    Each notice is indexed by its ``rare`` rarest words in the corpus; ``agree``
+    of them must fit one place. The score is 1 for a licence named outright,
+    else the share of a quoted notice's rare words that fit its place, else 0.
+    Texts are read twice: to count the notices' words, and to look them up.
     """
+    checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), plain_words(F.col("text")).alias("words"))
-    starts = F.struct(*[phrase_starts(F.col("words"), phrase).alias(label) for phrase, label in PHRASES.items()])
-    count = F.when(F.col("words") == "", 0).otherwise(F.length("words") - F.length(F.translate("words", " ", "")) + 1)
-    base = texts.select("doc_id", count.cast("bigint").alias("n_words"), starts.alias("starts"))
+    index, words = rare_words(texts, rare), F.col("words")
+    starts = F.struct(*[phrase_starts(words, phrase).alias(label) for phrase, label in PHRASES.items()])
+    count = F.when(words == "", 0).otherwise(F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit(""))) + 1)
+    read = texts.select(
+        "doc_id", count.cast("bigint").alias("n_words"), starts.alias("starts"), index_hits(words, index).alias("hits"),
+        present([(F.contains(words, F.lit(key)), key) for key in sorted({key for _, key, _ in NOTICES})]).alias("phrases")).checkpoint()
     every = F.concat(*[F.col(f"starts.{label}") for label in PHRASES.values()])
-    named = F.filter(F.array(*[F.when(F.size(f"starts.{label}") > 0, F.lit(label)) for label in sorted(PHRASES.values())]), lambda x: x.isNotNull())
-    quoted = notice_places(texts).groupBy("doc_id").agg(F.collect_set("label").alias("quoted"), F.max("share").alias("share"))
-    joined = base.join(quoted, "doc_id", "left").withColumns({"every": every, "named": named})
+    named = present([(F.size(f"starts.{label}") > 0, label) for label in sorted(PHRASES.values())])
+    joined = (read.select("doc_id", "n_words", every.alias("every"), named.alias("named"))
+              .join(quoted_notices(read, index, rare, agree), "doc_id", "left"))
     labels = F.array_sort(F.array_distinct(F.concat("named", F.coalesce("quoted", F.array().cast("array<string>")))))
     return joined.select(
         "doc_id", "n_words", F.size("every").cast("bigint").alias("n_base"), F.array_min("every").cast("bigint").alias("first_word"),
