@@ -14,7 +14,7 @@ joins over the vintage table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.cleaning import months_apart
@@ -58,12 +58,21 @@ def occupancy_forecast(long: DataFrame, final_lead: int = 1) -> DataFrame:
 
 
 def backtest(long: DataFrame, final_lead: int = 1) -> DataFrame:
-    """For stay months with a final count: forecast from every earlier lead against the final."""
+    """For stay months with a final count: forecast from every earlier lead against the final.
+
+    Each factor comes only from stay months whose final count was known when
+    the forecast would have been made. Views without such a month are left out.
+    """
     obs = _with_lead(long, final_lead)
     final = obs.filter(F.col("lead") == final_lead).select("city", "stay_month",
                                                              F.col("booked").alias("final"))
     early = obs.filter(F.col("lead") > final_lead).join(final, ["city", "stay_month"])
-    factors = pickup_factors(long, final_lead)
-    return early.join(factors, ["city", "lead"]).select(
-        "city", "stay_month", "lead", "booked", "final",
-        (F.col("booked") * F.col("factor")).alias("forecast"))
+    month = months_apart("stay_month", F.lit("1900-01-01").cast("date"))
+    asked = early.select("city", "lead", "stay_month", "booked", "final", (month - F.col("lead")).alias("at"))
+    known = early.select("city", "lead", F.col("booked").alias("past_booked"), F.col("final").alias("past_final"),
+                         (month - final_lead).alias("at"))
+    past = Window.partitionBy("city", "lead").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    factor = F.try_divide(F.sum("past_final").over(past).cast("double"), F.sum("past_booked").over(past).cast("double"))
+    return (asked.unionByName(known, allowMissingColumns=True).withColumn("factor", factor)
+            .filter(F.col("stay_month").isNotNull() & F.col("factor").isNotNull())
+            .select("city", "stay_month", "lead", "booked", "final", (F.col("booked") * F.col("factor")).alias("forecast")))

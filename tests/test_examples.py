@@ -16,6 +16,9 @@ from staylens.functions import cleaning as C
 from staylens.operators import daily as D
 from staylens.operators import history as H
 from staylens.operators import vintage as V
+from staylens.operators.forecast import backtest
+from staylens.plans import market
+from staylens.sinks.writers import write_daily
 
 LISTING_SCHEMA = ("id long, city string, snapshot date, host_response_rate string, "
                   "review_scores_rating string, accommodates int")
@@ -151,6 +154,23 @@ def test_same_day_history_stamps_before_filtering(spark):
     assert H.same_day_history(D.daily_summary(cal, lst), "alpha", 2, 30).count() == 0
 
 
+def test_same_day_history_from_stored_summaries(spark, tmp_dir):
+    daily = D.daily_summary(*_tables(spark))
+    write_daily(daily, tmp_dir)
+    want, got = H.same_day_history(daily, "alpha", 1, 31), market.stored_same_day_history(spark, tmp_dir, "alpha", 1, 31)
+    assert got.columns == want.columns and sorted(got.collect()) == sorted(want.collect())
+
+
+def test_backtest_uses_only_months_known_at_the_time(spark):
+    # Bookings double from two months before to one month before; in June they grow fourfold.
+    finals = {3: 20, 4: 20, 5: 20, 6: 40}
+    rows = [("alpha", dt.date(2021, m - lead, 1), dt.date(2021, m, 1), 10 if lead == 2 else final)
+            for m, final in finals.items() for lead in (1, 2)]
+    long = spark.createDataFrame(rows, "city string, vintage date, stay_month date, booked long")
+    got = {r["stay_month"].month: (r["forecast"], r["final"]) for r in backtest(long).collect()}
+    assert got == {4: (20.0, 20), 5: (20.0, 20), 6: (20.0, 40)}
+
+
 def _long(spark, drop=False):
     cal, lst = _tables(spark, drop)
     return V.booking_vintage(D.daily_summary(cal, lst))
