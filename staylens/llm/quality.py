@@ -5,7 +5,8 @@ vector of transformed statistics is compared with a robust centre and
 covariance of its group: the minimum-covariance-determinant estimate. It
 starts from medians, then takes the three quarters of the group's rows nearest
 by Mahalanobis distance and estimates both anew, a few times over. Rows far
-outside are rejected. Groups are language and source; those with few rows are
+outside are rejected: squared distances of normal rows follow a chi-square
+distribution, and the limit is its quantile. Groups are language and source; those with few rows are
 judged together.
 
 All work is in Spark's own functions. Null and empty texts have no words and
@@ -15,6 +16,8 @@ value. Extra columns are ignored.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +27,8 @@ SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 # Transformed statistics, and the least deviation that counts: shares are often zero throughout a group.
-STATISTICS = {"log_words": 0.5, "log_length": 0.1, "symbols": 0.08, "repeats": 0.15}
+# The root of a share among n characters varies by 1 / (2 sqrt(n)) by chance: 0.05 in the shortest texts judged.
+STATISTICS = {"log_words": 0.5, "log_length": 0.1, "symbols": 0.05, "repeats": 0.15}
 
 
 def let(value: Column, use) -> Column:
@@ -103,11 +107,19 @@ def estimate(rows: DataFrame) -> DataFrame:
     return with_root(found.withColumn("centre", F.array(*[F.col(f"mean_{i}") for i in range(len(names))])), covariance)
 
 
-def judge_texts(docs: DataFrame, steps: int = 3, inner: float = 0.75, limit: float = 45.0, least_rows: int = 100) -> DataFrame:
+def distance_limit(normal: float) -> float:
+    """Squared distance within which the share ``normal`` of normal rows lies: a chi-square quantile for four degrees of freedom."""
+    limit = 0.0
+    for _ in range(100):  # the share beyond x is (1 + x / 2) exp(-x / 2)
+        limit = 2 * (math.log1p(limit / 2) - math.log1p(-normal))
+    return limit
+
+
+def judge_texts(docs: DataFrame, steps: int = 3, inner: float = 0.75, normal: float = 0.999, least_rows: int = 100) -> DataFrame:
     """The statistics of every text with base_failed, distance and kept.
 
-    ``limit`` is the squared distance beyond which a text is rejected;
-    ``least_rows`` the size from which a group is judged by itself.
+    A text is rejected if it lies farther out than the share ``normal`` of
+    normal rows; ``least_rows`` is the size from which a group is judged by itself.
     """
     checkpoint_root(docs.sparkSession)
     n = F.greatest(F.col("n_words"), F.lit(1))
@@ -128,5 +140,5 @@ def judge_texts(docs: DataFrame, steps: int = 3, inner: float = 0.75, limit: flo
         edge = measured.groupBy("part").agg(F.percentile_approx("distance", inner).alias("edge"))
         found = estimate(measured.join(edge, "part").filter(F.col("distance") <= F.col("edge"))).checkpoint()
     measured = judged.join(found, "part").select("doc_id", distance("centre", "root").alias("distance")).dropDuplicates(["doc_id"])
-    kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= limit)
+    kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= distance_limit(normal))
     return rows.drop(*STATISTICS).join(measured, "doc_id", "left").withColumn("kept", kept)

@@ -139,6 +139,15 @@ def test_quality_statistics_and_outliers(spark):
     assert quality.judge_texts(empty(spark)).count() == 0
 
 
+def test_quality_rejects_texts_with_a_fifth_of_symbols(spark):
+    assert quality.distance_limit(0.999) == pytest.approx(18.4668, abs=1e-3)
+    rng = random.Random(8)
+    normal = [" ".join(f"w{rng.randrange(1000, 9999)}" for _ in range(rng.randrange(40, 90))) for _ in range(150)]
+    docs = texts(spark, [*normal, " ".join(f"#w{i}" for i in range(100, 160))]).withColumns({"lang": F.lit("en"), "source": F.lit("web")})
+    found = {r["doc_id"]: r["kept"] for r in quality.judge_texts(docs).collect()}
+    assert all(found[i] for i in range(150)) and not found[150]
+
+
 def test_token_counts_equal_the_best_split():
     scores = {"▁": -2.0, "▁a": -3.0, "b": -2.5, "ab": -3.0, "▁ab": -6.0, "c": -1.0, "bc": -4.0}
 
