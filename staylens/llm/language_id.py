@@ -10,9 +10,10 @@ The language with the lowest cross-entropy per character wins. A text is
 rejected if even that entropy lies far above what texts of the language show;
 the limit is calibrated on training texts and widens for short texts.
 
-Counts cover all training texts. The model keeps the n-grams that make up at
-least a stated share of their language, which bounds its size whatever the
-input. Null texts and texts without a letter are "und" with score 0 and are
+Counts cover all training texts, and the models keep every n-gram: the rare
+ones tell how much weight unseen ones deserve. Spark estimates the models.
+Small ones are copied to every task; large ones stay tables, and the texts'
+distinct five-grams are looked up by joins. Null texts and texts without a letter are "und" with score 0 and are
 rejected; without any training text every text is "und". Training rows with a
 null text or language don't count. Extra columns are ignored.
 """
@@ -28,10 +29,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.words import WordNumbers, code_points, keep_texts, split_words, text_slices
+from staylens.session import checkpoint_root
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -129,31 +131,67 @@ class LanguageModels:
         return np.log(p)
 
 
-def build_models(counts: pd.DataFrame) -> LanguageModels:
-    """Interpolated Kneser-Ney models from five-gram counts (lang, gram, n)."""
-    langs = sorted(counts["lang"].unique())
-    symbols = len(np.unique(counts["gram"].to_numpy() & ((1 << BITS) - 1))) + 1
-    tops = [(part["gram"].to_numpy(), part["n"].to_numpy()) for _, part in counts.sort_values(["lang", "gram"]).groupby("lang")]
+@dataclass
+class StoredModels:
+    """Models too large to copy to every task: the tables of ``estimate_levels``, shortest n-grams first."""
+
+    langs: list[str]
+    levels: list[DataFrame]
+    symbols: int
+    usual: np.ndarray | None = None
+
+
+def estimate_levels(counts: DataFrame) -> list[DataFrame]:
+    """Interpolated Kneser-Ney estimates from five-gram counts (lang, gram, n), one table per n-gram length.
+
+    Columns: lang, gram, its discounted share among those of its context, context, and the weight the context leaves over.
+    """
+    levels, level, n = [], counts, F.col("n")
+    same_context = Window.partitionBy("lang", "context")
+    for order in range(ORDER, 0, -1):
+        if order < ORDER:  # how many different characters stand before
+            shorter = F.col("gram").bitwiseAND(F.lit((1 << BITS * order) - 1))
+            level = level.groupBy("lang", shorter.alias("gram")).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+        once, twice = F.count_if(n == 1), F.count_if(n == 2)
+        discounts = level.groupBy("lang").agg(F.when((once > 0) & (twice > 0), once / (once + 2 * twice)).otherwise(0.5).alias("discount"))
+        total, types = F.sum("n").over(same_context), F.count(F.lit(1)).over(same_context)
+        levels.insert(0, level.join(F.broadcast(discounts), "lang").withColumn("context", F.shiftright("gram", BITS)).select(
+            "lang", "gram", ((n - F.col("discount")) / total).alias("share"), "context", (F.col("discount") * types / total).alias("left")))
+    return levels
+
+
+def collect_models(langs: list[str], levels: list[DataFrame], symbols: int) -> LanguageModels:
+    """The estimates as sorted arrays."""
     grams, contexts = [], []
-    for n in range(ORDER, 0, -1):
-        if n < ORDER:  # how many different characters stand before
-            tops = [np.unique(keys & ((1 << BITS * n) - 1), return_counts=True) for keys, _ in tops]
-        level = []
-        for keys, count in tops:
-            once, twice = (count == 1).sum(), (count == 2).sum()
-            discount = once / (once + 2 * twice) if once and twice else 0.5
-            context, place, types = np.unique(keys >> BITS, return_inverse=True, return_counts=True)
-            total = np.bincount(place, weights=count)
-            level.append((keys, (count - discount) / total[place], context, discount * types / total))
-        for out, key, value, default in ((grams, 0, 1, 0.0), (contexts, 2, 3, 1.0)):
-            union = np.unique(np.concatenate([x[key] for x in level]))
+    for level in levels:
+        rows = level.select("lang", "gram", "context", F.col("share").cast("float"), F.col("left").cast("float")).toPandas()
+        for out, key, value, default in ((grams, "gram", "share", 0.0), (contexts, "context", "left", 1.0)):
+            union, place = np.unique(rows[key].to_numpy(), return_inverse=True)
             table = np.full((len(union), len(langs)), default, np.float32)
-            for i, x in enumerate(level):
-                table[np.searchsorted(union, x[key]), i] = x[value]
-            out.insert(0, (union, table))
+            table[place, rows["lang"].to_numpy()] = rows[value]
+            out.append((union, table))
     return LanguageModels(langs, grams, contexts, symbols)
 
 
+def choose_languages(langs: list[str], sums: np.ndarray, size: np.ndarray, known: np.ndarray) -> pd.DataFrame:
+    """lang_pred, score, entropy and length from each text's log-probability by language, its size, and whether it has a letter."""
+    entropy = -sums / np.maximum(size, 1)[:, None]
+    best = entropy.argmin(axis=1)
+    least = entropy[np.arange(len(best)), best]
+    # Characters of one text depend on each other: it counts as 60 independent ones at most.
+    share = 1 / np.exp((least[:, None] - entropy) * np.minimum(size, 60)[:, None]).sum(axis=1)
+    return pd.DataFrame({"lang_pred": np.where(known, np.array(langs, object)[best], UNKNOWN),
+                         "score": np.where(known, share, 0.0), "entropy": least, "length": size.astype(np.int64)})
+
+
+def rejected(langs: list[str], usual: np.ndarray, scores: pd.DataFrame, deviations: float) -> np.ndarray:
+    """Texts whose cross-entropy lies far above that of their language, and those without a letter."""
+    limits = pd.DataFrame(usual, index=langs, columns=["mean", "spread"]).reindex(scores["lang_pred"])
+    mean, spread = limits["mean"].to_numpy(), np.maximum(limits["spread"], 0.03 * limits["mean"]).to_numpy()
+    widened = spread * np.sqrt(np.maximum(1.0, 200 / np.maximum(scores["length"].to_numpy(), 1)))
+    return (scores["lang_pred"] == UNKNOWN).to_numpy() | (scores["entropy"].to_numpy() > mean + deviations * widened)
+
+
 class LanguageScorer:
     """Scores texts; the log-probabilities of every distinct word are summed once while it stays in memory."""
 
@@ -176,35 +214,70 @@ class LanguageScorer:
         rows += [np.bincount(owner, minlength=len(fresh)), n_letters]
         self.table = np.concatenate([self.table, np.column_stack(rows)])
         sums = np.array([np.zeros(n_langs + 2) if row is None else self.table[row].sum(axis=0) for row in numbers])
-        size = sums[:, -2]
-        entropy = -sums[:, :n_langs] / np.maximum(size, 1)[:, None]
-        best = entropy.argmin(axis=1)
-        least = entropy[np.arange(len(best)), best]
-        # Characters of one text depend on each other: it counts as 60 independent ones at most.
-        share = 1 / np.exp((least[:, None] - entropy) * np.minimum(size, 60)[:, None]).sum(axis=1)
-        known = sums[:, -1] > 0
-        return pd.DataFrame({"lang_pred": np.where(known, np.array(models.langs, object)[best], UNKNOWN),
-                             "score": np.where(known, share, 0.0), "entropy": least, "length": size.astype(np.int64)})
-
-    def rejected(self, scores: pd.DataFrame, deviations: float) -> np.ndarray:
-        """Texts whose cross-entropy lies far above that of their language, and those without a letter."""
-        usual = pd.DataFrame(self.models.usual, index=self.models.langs, columns=["mean", "spread"]).reindex(scores["lang_pred"])
-        mean, spread = usual["mean"].to_numpy(), np.maximum(usual["spread"], 0.03 * usual["mean"]).to_numpy()
-        widened = spread * np.sqrt(np.maximum(1.0, 200 / np.maximum(scores["length"].to_numpy(), 1)))
-        return (scores["lang_pred"] == UNKNOWN).to_numpy() | (scores["entropy"].to_numpy() > mean + deviations * widened)
-
-
-def score_texts(docs: DataFrame, models: LanguageModels, deviations: float | None = None) -> DataFrame:
+        return choose_languages(models.langs, sums[:, :n_langs], sums[:, -2], sums[:, -1] > 0)
+
+
+def text_grams(docs: DataFrame) -> DataFrame:
+    """Every distinct text's five-grams: digest (of the text), gram, times, letters (in the whole text)."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        letters = Letters()
+        for batch in batches:
+            for digest, text in zip(batch["digest"], batch["text"]):
+                grams, _, n_letters = word_grams(split_words(text.lower()), letters)
+                distinct, times = np.unique(grams, return_counts=True)
+                yield pd.DataFrame({"digest": digest, "gram": distinct, "times": times, "letters": n_letters.sum()})
+
+    text = F.col("text").cast("string")
+    distinct = docs.filter(text.isNotNull()).select(text.alias("text"), F.sha2(text, 256).alias("digest")).dropDuplicates(["digest"])
+    return distinct.mapInPandas(run, "digest string, gram bigint, times bigint, letters bigint")
+
+
+def look_up_texts(docs: DataFrame, models: StoredModels, deviations: float | None) -> DataFrame:
+    """Scores of every distinct text with a letter or mark, by joins with the models' tables: digest and the columns of score_texts."""
+    langs, usual = models.langs, models.usual
+    grams = text_grams(docs).checkpoint()
+    found = grams.select("gram").distinct().withColumn("p", F.array_repeat(F.lit(1 / models.symbols), len(langs)))
+    for order, level in enumerate(models.levels, start=1):
+        shares = level.groupBy(F.col("gram").alias("part")).agg(F.map_from_entries(F.collect_list(F.struct("lang", "share"))).alias("shares"))
+        left = level.groupBy("context").agg(F.map_from_entries(F.collect_set(F.struct("lang", "left"))).alias("left"))
+        found = (found.withColumn("part", F.col("gram").bitwiseAND(F.lit((1 << BITS * order) - 1))).join(shares, "part", "left")
+                 .withColumn("context", F.shiftright("part", BITS)).join(left, "context", "left")
+                 .select("gram", F.transform("p", lambda p, i: F.coalesce(F.try_element_at("shares", i), F.lit(0.0))
+                                             + F.coalesce(F.try_element_at("left", i), F.lit(1.0)) * p).alias("p")))
+    logs = found.select("gram", F.transform("p", lambda p: F.log(p)).alias("logs"))
+    sums = grams.join(logs, "gram").groupBy("digest").agg(
+        F.array(*[F.sum(F.col("times") * F.col("logs")[i]) for i in range(len(langs))]).alias("sums"),
+        F.sum("times").alias("size"), F.max("letters").alias("letters"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                out = choose_languages(langs, np.stack(batch["sums"]), batch["size"].to_numpy(float), batch["letters"].to_numpy() > 0)
+                out["rejected"] = rejected(langs, usual, out, deviations) if deviations is not None else False
+                out.insert(0, "digest", batch["digest"].to_numpy())
+                yield out
+
+    return sums.mapInPandas(run, "digest string, lang_pred string, score double, entropy double, length bigint, rejected boolean")
+
+
+def score_texts(docs: DataFrame, models: LanguageModels | StoredModels, deviations: float | None = None) -> DataFrame:
     """Per text: doc_id, lang_pred, score, entropy, length; with ``deviations`` also whether it is rejected."""
+    if isinstance(models, StoredModels):
+        keys = docs.select(F.col("doc_id").cast("bigint"), F.sha2(F.col("text").cast("string"), 256).alias("digest"))
+        missing = {"lang_pred": UNKNOWN, "score": 0.0, "entropy": 0.0, "length": 0, "rejected": deviations is not None}
+        return keys.join(look_up_texts(docs, models, deviations), "digest", "left").select(
+            "doc_id", *[F.coalesce(name, F.lit(value)).alias(name) for name, value in missing.items()])
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        scorer = LanguageScorer(shared.value)
+        models = shared.value
+        scorer = LanguageScorer(models)
         for batch in batches:
             texts, keys = batch["text"].tolist(), batch["doc_id"].to_numpy()
             for start, stop in text_slices(texts, most=20_000_000):
                 out = scorer.score(texts[start:stop])
-                out["rejected"] = scorer.rejected(out, deviations) if deviations is not None else False
+                out["rejected"] = rejected(models.langs, models.usual, out, deviations) if deviations is not None else False
                 out.insert(0, "doc_id", keys[start:stop])
                 yield out
 
@@ -212,23 +285,24 @@ def score_texts(docs: DataFrame, models: LanguageModels, deviations: float | Non
         run, "doc_id bigint, lang_pred string, score double, entropy double, length bigint, rejected boolean")
 
 
-def fit_language_models(docs: DataFrame, max_cells: int = 2**23, calibration_rows: int = 2000) -> LanguageModels | None:
+def fit_language_models(docs: DataFrame, most_copied: int = 2**22, calibration_rows: int = 2000) -> LanguageModels | StoredModels | None:
     """Learn from the text and lang of all rows; None without any usable row.
 
-    The model holds at most ``max_cells`` numbers per n-gram length: an n-gram
-    stays if its share of its language reaches languages squared over
-    ``max_cells``. About ``calibration_rows`` rows calibrate the rejection.
+    Models of up to ``most_copied`` numbers per n-gram length are copied to
+    every task, larger ones stay tables; results are the same. About
+    ``calibration_rows`` rows calibrate the rejection.
     """
+    checkpoint_root(docs.sparkSession)
     docs = docs.filter(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    # Counting is map-only up to small partial counts; the totals need them twice.
-    counts = count_grams(docs).persist()
-    totals = {row["lang"]: row["total"] for row in counts.groupBy("lang").agg(F.sum("n").alias("total")).collect()}
-    if not totals:
-        counts.unpersist()
+    counts = count_grams(docs).checkpoint()
+    langs = sorted(row["lang"] for row in counts.select("lang").distinct().collect())
+    if not langs:
         return None
-    least = F.create_map(*[F.lit(x) for lang, total in totals.items() for x in (lang, total * len(totals) ** 2 / max_cells)])
-    models = build_models(counts.filter(F.col("n") >= least[F.col("lang")]).toPandas())
-    counts.unpersist()
+    number = F.array_position(F.array(*[F.lit(lang) for lang in langs]), F.col("lang")) - 1
+    levels = estimate_levels(counts.withColumn("lang", number.cast("int")))
+    symbols = levels[0].select("gram").distinct().count() + 1
+    small = counts.select("gram").distinct().count() * len(langs) <= most_copied
+    models = collect_models(langs, levels, symbols) if small else StoredModels(langs, [level.checkpoint() for level in levels], symbols)
     rows = docs.select("lang").count()
     sample = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(rows)) < calibration_rows)
     seen = score_texts(sample, models).filter("length >= 50").select("lang_pred", "entropy").toPandas()
@@ -238,7 +312,7 @@ def fit_language_models(docs: DataFrame, max_cells: int = 2**23, calibration_row
     return models
 
 
-def identify_languages(docs: DataFrame, models: LanguageModels | None, deviations: float = 8.0) -> DataFrame:
+def identify_languages(docs: DataFrame, models: LanguageModels | StoredModels | None, deviations: float = 8.0) -> DataFrame:
     """Language of every text: doc_id, lang_pred, score (0 to 1), rejected.
 
     A text is rejected if its cross-entropy lies more than ``deviations``
@@ -251,14 +325,18 @@ def identify_languages(docs: DataFrame, models: LanguageModels | None, deviation
     return score_texts(docs, models, deviations).select("doc_id", "lang_pred", "score", "rejected")
 
 
-def keep_languages(docs: DataFrame, models: LanguageModels | None, deviations: float = 8.0) -> DataFrame:
+def keep_languages(docs: DataFrame, models: LanguageModels | StoredModels | None, deviations: float = 8.0) -> DataFrame:
     """The rows, with all their columns, whose text isn't rejected."""
     if models is None:
         return docs.limit(0)
+    if isinstance(models, StoredModels):
+        kept = look_up_texts(docs, models, deviations).filter(~F.col("rejected")).select(F.col("digest").alias("kept_digest"))
+        return docs.join(kept, F.sha2(docs["text"].cast("string"), 256) == kept["kept_digest"], "left_semi")
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def judge() -> Callable[[list], np.ndarray]:
-        scorer = LanguageScorer(shared.value)
-        return lambda texts: ~scorer.rejected(scorer.score(texts), deviations)
+        models = shared.value
+        scorer = LanguageScorer(models)
+        return lambda texts: ~rejected(models.langs, models.usual, scorer.score(texts), deviations)
 
     return keep_texts(docs, judge)

@@ -104,6 +104,26 @@ def test_language_is_right_on_unseen_texts_and_noise_is_rejected(spark):
     assert language_id.fit_language_models(empty(spark)) is None
 
 
+def test_language_models_keep_every_n_gram_copied_or_stored(spark):
+    rng = random.Random(9)
+    words = {lang: ["".join(rng.choices(letters, k=5)) for _ in range(300)] for lang, letters in (("aa", "abcdefgh"), ("bb", "efghijkl"))}
+    rows = [(i, " ".join(rng.choices(words[lang], k=40)), lang) for i, lang in enumerate(["aa", "bb"] * 40)]
+    docs = spark.createDataFrame([*rows, (900, "qqqqq", "aa")], "doc_id long, text string, lang string")
+    copied, stored = language_id.fit_language_models(docs), language_id.fit_language_models(docs, most_copied=10)
+    seen = {g for _, text, _ in [*rows, (0, "qqqqq", "")] for g in language_id.word_grams(text.split(), language_id.Letters())[0].tolist()}
+    assert set(copied.grams[-1][0].tolist()) == seen == {r["gram"] for r in stored.levels[-1].collect()}
+    # The shares of all characters after any context add up to one.
+    every = np.unique(copied.grams[0][0])
+    context = int(copied.grams[-1][0][50]) >> language_id.BITS << language_id.BITS
+    total = np.exp(copied.log_probabilities(context | every)).sum(axis=0) + np.exp(copied.log_probabilities(np.array([context | 4000]))).sum(axis=0)
+    assert np.allclose(total, 1, atol=1e-3)
+    asked = texts(spark, [" ".join(words["aa"][:9]), " ".join(words["bb"][:9]), "", "12 !", "zzyx " * 60, "zzyx " * 60])
+    a, b = ({r["doc_id"]: r for r in language_id.identify_languages(asked, m).collect()} for m in (copied, stored))
+    assert all(a[i]["lang_pred"] == b[i]["lang_pred"] and a[i]["rejected"] == b[i]["rejected"] for i in range(7))
+    assert all(abs(a[i]["score"] - b[i]["score"]) < 1e-3 for i in range(7)) and (a[0]["lang_pred"], a[1]["lang_pred"]) == ("aa", "bb")
+    assert language_id.keep_languages(asked, stored).collect() == language_id.keep_languages(asked, copied).collect()
+
+
 def test_toxicity_finds_unseen_and_disguised_insults(spark):
     rng = random.Random(5)
     plain = [f"{a}{b}{c}" for a in ("gar", "mon", "tel") for b in ("di", "lo", "ve") for c in ("nar", "sto", "mip")]
