@@ -8,7 +8,7 @@ with a column per language, so one binary search serves every language.
 
 The language with the lowest cross-entropy per character wins. A text is
 rejected if even that entropy lies far above what texts of the language show;
-the limit is calibrated on training texts and widens for short texts.
+the limit is calibrated on all training texts and widens for short texts.
 
 Counts cover all training texts, and the models keep every n-gram: the rare
 ones tell how much weight unseen ones deserve. Spark estimates the models.
@@ -285,12 +285,12 @@ def score_texts(docs: DataFrame, models: LanguageModels | StoredModels, deviatio
         run, "doc_id bigint, lang_pred string, score double, entropy double, length bigint, rejected boolean")
 
 
-def fit_language_models(docs: DataFrame, most_copied: int = 2**22, calibration_rows: int = 2000) -> LanguageModels | StoredModels | None:
+def fit_language_models(docs: DataFrame, most_copied: int = 2**22) -> LanguageModels | StoredModels | None:
     """Learn from the text and lang of all rows; None without any usable row.
 
     Models of up to ``most_copied`` numbers per n-gram length are copied to
-    every task, larger ones stay tables; results are the same. About
-    ``calibration_rows`` rows calibrate the rejection.
+    every task, larger ones stay tables; results are the same. The scores of
+    all rows calibrate the rejection.
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.filter(F.col("text").isNotNull() & F.col("lang").isNotNull())
@@ -303,15 +303,25 @@ def fit_language_models(docs: DataFrame, most_copied: int = 2**22, calibration_r
     symbols = levels[0].select("gram").distinct().count() + 1
     small = counts.select("gram").distinct().count() * len(langs) <= most_copied
     models = collect_models(langs, levels, symbols) if small else StoredModels(langs, [level.checkpoint() for level in levels], symbols)
-    rows = docs.select("lang").count()
-    sample = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(rows)) < calibration_rows)
-    seen = score_texts(sample, models).filter("length >= 50").select("lang_pred", "entropy").toPandas()
-    every = [seen["entropy"].mean(), seen["entropy"].std()] if len(seen) > 1 else [np.log(models.symbols), 1.0]
-    own = {lang: [part.mean(), part.std()] for lang, part in seen.groupby("lang_pred")["entropy"] if len(part) >= 20}
-    models.usual = np.array([own.get(lang, every) for lang in models.langs], float)
+    models.usual = usual_entropy(score_texts(docs, models), models)
     return models
 
 
+def usual_entropy(scores: DataFrame, models: LanguageModels | StoredModels, least_texts: int = 20) -> np.ndarray:
+    """Mean and deviation of the cross-entropy of each language's texts.
+
+    Languages with too few texts to tell get those of a mixture in which every language has the same weight.
+    """
+    entropy = F.col("entropy")
+    seen = (scores.filter((F.col("length") >= 50) & (F.col("lang_pred") != UNKNOWN)).groupBy("lang_pred")
+            .agg(F.count(F.lit(1)).alias("n"), F.avg(entropy).alias("mean"), F.coalesce(F.stddev_samp(entropy), F.lit(0.0)).alias("spread"))).toPandas()
+    mixed = [np.log(models.symbols), 1.0]
+    if seen["n"].sum() > 1:
+        mixed = [seen["mean"].mean(), np.sqrt((seen["spread"] ** 2).mean() + seen["mean"].var(ddof=0))]
+    own = {row.lang_pred: [row.mean, row.spread] for row in seen[seen["n"] >= least_texts].itertuples()}
+    return np.array([own.get(lang, mixed) for lang in models.langs], float)
+
+
 def identify_languages(docs: DataFrame, models: LanguageModels | StoredModels | None, deviations: float = 8.0) -> DataFrame:
     """Language of every text: doc_id, lang_pred, score (0 to 1), rejected.
 

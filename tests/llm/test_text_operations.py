@@ -124,6 +124,16 @@ def test_language_models_keep_every_n_gram_copied_or_stored(spark):
     assert language_id.keep_languages(asked, stored).collect() == language_id.keep_languages(asked, copied).collect()
 
 
+def test_rare_languages_are_judged_by_their_own_texts(spark):
+    rng = random.Random(10)
+    words = {"aa": ["".join(rng.choices("abcdefgh", k=5)) for _ in range(2000)], "bb": ["ijkl", "klij", "lkji"]}
+    rows = [(i, " ".join(rng.choices(words[lang], k=15)), lang) for i, lang in enumerate(["aa"] * 6000 + ["bb"] * 30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    models = language_id.fit_language_models(docs)
+    scores = language_id.score_texts(docs, models).filter("lang_pred = 'bb'").toPandas()
+    assert len(scores) == 30 and np.allclose(models.usual[1], [scores["entropy"].mean(), scores["entropy"].std()])
+
+
 def test_toxicity_finds_unseen_and_disguised_insults(spark):
     rng = random.Random(5)
     plain = [f"{a}{b}{c}" for a in ("gar", "mon", "tel") for b in ("di", "lo", "ve") for c in ("nar", "sto", "mip")]
