@@ -1,12 +1,11 @@
 """Find licences that texts name or quote.
 
 Fixed phrases give the base labels. Notices that name no licence are found with
-a positional index of rare words: each known notice is listed by word and
-position. A text's words that the corpus uses least among the notices' words
-are looked up, and the listed positions are intersected relative to the text's:
-words that stand as far apart in the text as in the notice agree on where it
-would begin. Such a place counts once the notice's key phrase stands in the
-text as well.
+a positional index: each known notice is listed by every word and position. All
+licence words of a text that holds a notice's key phrase are looked up, and the
+listed positions are intersected relative to the text's: words that stand as far
+apart in the text as in the notice agree on where it would begin. Words weigh
+the more in the score the fewer texts use them.
 
 All work is in Spark's own functions; the notices are constants of a few dozen
 words. Null and empty texts have no words and no labels. Repeated doc_ids share
@@ -15,10 +14,11 @@ the labels that notices give. Extra columns are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm.quality import let
 from staylens.session import checkpoint_root
 
 # Phrase and label of licences named outright.
@@ -49,7 +49,7 @@ NOTICES = [
     ("cc-by", "creative commons attribution",
      "this work is licensed under a creative commons attribution 4 0 international license"),
 ]
-INDEX = ("notice", "label", "phrase", "word", "place")
+INDEX = ("notice", "label", "phrase", "word", "place", "weight")
 SIGNS = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 
 
@@ -77,36 +77,37 @@ def constant_rows(spark: SparkSession, names: tuple[str, ...], rows: list[tuple]
     return spark.range(1).select(F.inline(F.array(*[F.struct(*[F.lit(x).alias(n) for n, x in zip(names, row)]) for row in rows])))
 
 
-def rare_words(texts: DataFrame, rare: int) -> list[tuple]:
-    """The ``rare`` words of each notice that the fewest texts use, with their places: rows of INDEX."""
-    listed = [(i, label, key, word, place) for i, (label, key, notice) in enumerate(NOTICES) for place, word in enumerate(notice.split())]
-    known = F.array(*[F.lit(word) for word in sorted({row[3] for row in listed})])
-    used = (texts.select(F.explode(F.array_intersect(F.split("words", " "), known)).alias("word"))
-            .groupBy("word").agg(F.count(F.lit(1)).alias("texts")))
-    by_rarity = Window.partitionBy("notice").orderBy(F.coalesce("texts", F.lit(0)), "word", "place")
-    index = (constant_rows(texts.sparkSession, INDEX, listed).join(used, "word", "left")
-             .withColumn("order", F.row_number().over(by_rarity)).filter(F.col("order") <= rare))
-    return [tuple(row) for row in index.select(*INDEX).collect()]  # at most ``rare`` rows for each of the constant notices
+def notice_index(texts: DataFrame) -> list[tuple]:
+    """Every word and place of the notices, with the word's inverse document frequency as its part of the notice: rows of INDEX."""
+    known = F.array(*[F.lit(word) for word in sorted({word for _, _, notice in NOTICES for word in notice.split()})])
+    used = dict(texts.select(F.explode(F.array_intersect(F.split("words", " "), known)).alias("word"))
+                .groupBy("word").count().collect())  # one row for each word of the constant notices
+    n_texts, index = texts.count(), []
+    for number, (label, key, notice) in enumerate(NOTICES):
+        weights = [math.log(2 + n_texts) - math.log(1 + used.get(word, 0)) for word in notice.split()]
+        index += [(number, label, key, word, place, weight / sum(weights)) for place, (word, weight) in enumerate(zip(notice.split(), weights))]
+    return index
 
 
 def index_hits(words: Column, index: list[tuple]) -> Column:
-    """Indexed words of a text with their places (from 0); null if there are none."""
+    """Indexed words of a text with their places (from 0)."""
     wanted = sorted({row[3] for row in index})
-    return let(F.split(words, " "), lambda split: F.when(F.arrays_overlap(split, F.array(*[F.lit(w) for w in wanted])), F.filter(
-        F.transform(split, lambda word, at: F.struct(word.alias("word"), at.alias("at"))), lambda hit: hit["word"].isin(wanted))))
+    return F.filter(F.transform(F.split(words, " "), lambda word, at: F.struct(word.alias("word"), at.alias("at"))), lambda hit: hit["word"].isin(wanted))
 
 
-def quoted_notices(read: DataFrame, index: list[tuple], rare: int, agree: int) -> DataFrame:
-    """doc_id, labels of the notices it quotes, largest share of a notice's rare words that agree on one place.
+def quoted_notices(read: DataFrame, index: list[tuple], agree: int) -> DataFrame:
+    """doc_id, labels of the notices it quotes, largest weight of a notice's words that agree on one place.
 
     ``read`` has doc_id, hits and the key phrases found (phrases).
     """
     postings = F.broadcast(constant_rows(read.sparkSession, INDEX, index))
     found = (read.select("doc_id", "phrases", F.explode("hits").alias("hit")).select("doc_id", "phrases", "hit.*").join(postings, "word")
+             .filter(F.array_contains("phrases", F.col("phrase")))
              .groupBy("doc_id", "notice", "label", (F.col("at") - F.col("place")).alias("begin"))
-             .agg(F.countDistinct("place").alias("fitting"), F.max(F.array_contains("phrases", F.col("phrase"))).alias("verified")))
-    return (found.filter((F.col("fitting") >= agree) & F.col("verified"))
-            .groupBy("doc_id").agg(F.collect_set("label").alias("quoted"), (F.max("fitting") / rare).alias("share")))
+             .agg(F.collect_set(F.struct("place", "weight")).alias("fitting")))
+    weight = F.least(F.lit(1.0), F.aggregate("fitting", F.lit(0.0), lambda total, word: total + word["weight"]))
+    return (found.filter(F.size("fitting") >= agree)
+            .groupBy("doc_id").agg(F.collect_set("label").alias("quoted"), F.max(weight).alias("share")))
 
 
 def present(texts: list[tuple[Column, str]]) -> Column:
@@ -114,26 +115,27 @@ def present(texts: list[tuple[Column, str]]) -> Column:
     return F.filter(F.array(*[F.when(holds, F.lit(name)) for holds, name in texts]), lambda name: name.isNotNull())
 
 
-def find_licenses(docs: DataFrame, rare: int = 6, agree: int = 3) -> DataFrame:
+def find_licenses(docs: DataFrame, agree: int = 3) -> DataFrame:
     """Per text: n_words, places of the fixed phrases, their labels, all labels and a score.
 
-    Each notice is indexed by its ``rare`` rarest words in the corpus; ``agree``
-    of them must fit one place. The score is 1 for a licence named outright,
-    else the share of a quoted notice's rare words that fit its place, else 0.
+    At least ``agree`` words of a notice must fit one place. The score is 1 for
+    a licence named outright, else the weight of a quoted notice's words that
+    fit its place, else 0.
     Texts are read twice: to count the notices' words, and to look them up.
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), plain_words(F.col("text")).alias("words"))
-    index, words = rare_words(texts, rare), F.col("words")
+    index, words = notice_index(texts), F.col("words")
+    phrases = present([(F.contains(words, F.lit(key)), key) for key in sorted({key for _, key, _ in NOTICES})])
     starts = F.struct(*[phrase_starts(words, phrase).alias(label) for phrase, label in PHRASES.items()])
     count = F.when(words == "", 0).otherwise(F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit(""))) + 1)
     read = texts.select(
-        "doc_id", count.cast("bigint").alias("n_words"), starts.alias("starts"), index_hits(words, index).alias("hits"),
-        present([(F.contains(words, F.lit(key)), key) for key in sorted({key for _, key, _ in NOTICES})]).alias("phrases")).checkpoint()
+        "doc_id", count.cast("bigint").alias("n_words"), starts.alias("starts"), phrases.alias("phrases"),
+        F.when(F.size(phrases) > 0, index_hits(words, index)).alias("hits")).checkpoint()
     every = F.concat(*[F.col(f"starts.{label}") for label in PHRASES.values()])
     named = present([(F.size(f"starts.{label}") > 0, label) for label in sorted(PHRASES.values())])
     joined = (read.select("doc_id", "n_words", every.alias("every"), named.alias("named"))
-              .join(quoted_notices(read, index, rare, agree), "doc_id", "left"))
+              .join(quoted_notices(read, index, agree), "doc_id", "left"))
     labels = F.array_sort(F.array_distinct(F.concat("named", F.coalesce("quoted", F.array().cast("array<string>")))))
     return joined.select(
         "doc_id", "n_words", F.size("every").cast("bigint").alias("n_base"), F.array_min("every").cast("bigint").alias("first_word"),

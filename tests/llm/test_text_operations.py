@@ -158,6 +158,12 @@ def test_licenses_named_and_quoted(spark):
     assert licenses.find_licenses(empty(spark)).count() == 0
 
 
+def test_licenses_quoted_in_part_only(spark):
+    rows = ["Permission is hereby granted, free of charge, to any person obtaining a copy"] * 5 + ["plain words of the house"] * 5
+    found = {r["doc_id"]: r["labels"] for r in licenses.find_licenses(texts(spark, rows)).collect()}
+    assert [found[i] for i in range(10)] == ["mit"] * 5 + [""] * 5
+
+
 def test_quality_statistics_and_outliers(spark):
     rng = random.Random(6)
     normal = [" ".join(f"w{rng.randrange(9999)}" for _ in range(rng.randrange(40, 90))) for _ in range(150)]
