@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm import (
-    bpe, jaccard_join, language_id, licenses, neighbours, packing, personal_data, quality, token_counts, toxicity)
+    bpe, filter_audit, jaccard_join, language_id, licenses, neighbours, packing, personal_data, quality, resampling,
+    token_counts, toxicity)
 from staylens.sources.tables import read_table
 
 
@@ -77,3 +78,13 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data of every document: counts by format, a digest of their spans, and all spans."""
     return personal_data.report_spans(personal_data.find_personal_data(read_table(spark, root, "documents")))
+
+
+def draw_target_like(spark: SparkSession, root: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark texts, and the rank of the twentieth part drawn."""
+    return resampling.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def audit_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from each source under every order of applying them."""
+    return filter_audit.audit_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
