@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm import (
-    bpe, filter_audit, jaccard_join, language_id, licenses, neighbours, packing, personal_data, quality, resampling,
-    token_counts, toxicity)
+    bpe, filter_audit, jaccard_join, language_id, licenses, maxent, neighbours, packing, personal_data, quality,
+    resampling, token_counts, toxicity)
 from staylens.sources.tables import read_table
 
 
@@ -80,6 +80,13 @@ def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
     return personal_data.report_spans(personal_data.find_personal_data(read_table(spark, root, "documents")))
 
 
+def score_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document, learnt from the rows outside fold 2, which is held out."""
+    docs = read_table(spark, root, "documents")
+    scored = maxent.score_texts(docs, maxent.fit_maxent(docs.filter(fold(7) != 2)))
+    return scored.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def draw_target_like(spark: SparkSession, root: str) -> DataFrame:
     """Weight of every document by its likeness to the benchmark texts, and the rank of the twentieth part drawn."""
     return resampling.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
