@@ -2,18 +2,20 @@
 
 The probability of a word is that of its class, given the words before it,
 times the word's share of its class. The most frequent words are classes of
-their own; all others share one by their ending. A softmax over the classes
-adds up one row of weights per feature of the context: the last word, the last
-two, the word before the last, and the classes of the last three. Features are
-hashed into a table of weights that grows with the vocabulary up to a bound.
+their own; all others share one by their ending. The classes are the leaves of
+a binary tree, so the softmax over them is factored into one two-way choice per
+level. Each choice adds up one weight per feature of the context: the last
+word, the last two, the word before the last, and the classes of the last
+three. Features are hashed into a table of weights that grows with the
+vocabulary up to a bound.
 
 Training is distributed. In each round every task takes gradient steps over
 its own texts, starting from the shared weights, and Spark averages the changes
-by how many words each row of weights has seen. Each round takes the next part
-of the training texts, so one pass uses them all. Word counts cover every
-training text; they are joined to the texts' distinct words, never copied
-whole to a task. Words that training never saw get the share that discounting
-the seen ones leaves over.
+by how much each task learnt about a weight. Each round takes the next part of
+the training texts, so one pass uses them all. Word counts cover every training
+text. A bounded number of the most frequent words is copied to the tasks; the
+rest meet the counts by a join. Words that training never saw get the share
+that discounting the seen ones leaves over.
 
 Null texts are empty: they hold the end mark only. Rows that repeat a doc_id,
 and those without one, are scored each on their own. Without training texts
@@ -34,246 +36,249 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.words import WordNumbers, text_slices
 from staylens.session import checkpoint_root
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FREQUENT, ENDINGS = 16, 16
-CLASSES = FREQUENT + ENDINGS
-FEATURES = 4
-BLOCK = 64  # rows of weights that travel together
-STEP, BATCH = 0.3, 8192
+LEVELS = 7
+CLASSES = 1 << LEVELS
+ENDINGS = 64  # classes by ending; the other classes are frequent words
+NODES = np.random.default_rng(7).integers(0, 2**31, CLASSES)  # a fixed hash of every inner node of the tree
+BLOCK = 8192  # weights that travel together
+STEP = 0.3
 END = b""
 
 
-def text_tokens(text: bytes | None) -> list[bytes]:
-    """Words between ASCII white space, A to Z in lower case, and the end mark."""
-    return [*text.lower().split(), END] if text else [END]
+def text_column(docs: DataFrame) -> Column:
+    return F.coalesce(docs["text"].cast("string"), F.lit("")).alias("text")
 
 
 def ending_class(word: bytes) -> int:
-    return FREQUENT + zlib.crc32(word[-2:]) % ENDINGS
+    return zlib.crc32(word[-2:]) % ENDINGS
 
 
-def text_column(docs: DataFrame) -> Column:
-    return F.coalesce(docs["text"].cast("string"), F.lit("")).alias("text")
+@dataclass
+class Tokens:
+    """Tokens of some texts in order, as numbers of distinct words, and how many each text has."""
+
+    words: list[bytes]
+    numbers: np.ndarray
+    sizes: np.ndarray
 
 
-def token_slices(batch: pa.RecordBatch) -> Iterator[tuple[int, list[list[bytes]]]]:
-    """Tokens of a batch's texts, a few million bytes at a time, with the first row of each part."""
-    texts = batch.column("text").cast(pa.large_binary()).to_pylist()
-    for start, stop in text_slices(texts, most=8_000_000):
-        yield start, [text_tokens(text) for text in texts[start:stop]]
+def read_tokens(batch: pa.RecordBatch, most: int = 8_000_000) -> Iterator[tuple[int, Tokens]]:
+    """Words between ASCII white space, A to Z in lower case, with an end mark after each text.
+
+    A batch is read some million bytes at a time; the first row of each part comes with it.
+    """
+    column = batch.column("text").cast(pa.large_string())
+    part = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False)) // most
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(column)]
+    for start, stop in zip(cuts, cuts[1:]):
+        if start == stop:
+            continue
+        lists = pc.ascii_split_whitespace(pc.ascii_lower(column.slice(start, stop - start)))
+        words, text = lists.flatten(), pc.list_parent_indices(lists)
+        full = pc.not_equal(words, "")
+        coded = words.filter(full).dictionary_encode()
+        sizes = np.bincount(text.filter(full).to_numpy(), minlength=stop - start) + 1
+        numbers = np.zeros(sizes.sum(), np.int64)
+        inner = np.ones(len(numbers), bool)
+        inner[np.cumsum(sizes) - 1] = False
+        numbers[inner] = coded.indices.to_numpy() + 1
+        yield start, Tokens([END, *coded.dictionary.cast(pa.large_binary()).to_pylist()], numbers, sizes)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """word, its class by ending, and n, over all texts."""
+    """word and n, over all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, rows in token_slices(batch):
-                words = WordNumbers()
-                n = np.bincount(np.concatenate([words.read(row) for row in rows]), minlength=0)
-                fresh = words.take_fresh()
-                yield pa.RecordBatch.from_arrays([pa.array(fresh, pa.binary()), pa.array([ending_class(w) for w in fresh], pa.int32()), pa.array(n)],
-                                                 ["word", "class", "n"])
+            for _, tokens in read_tokens(batch):
+                yield pa.RecordBatch.from_arrays([pa.array(tokens.words, pa.binary()), pa.array(np.bincount(tokens.numbers))], ["word", "n"])
 
-    counted = docs.select(text_column(docs)).mapInArrow(run, "word binary, class int, n bigint")
-    return counted.groupBy("word", "class").agg(F.sum("n").alias("n"))
+    return docs.select(text_column(docs)).mapInArrow(run, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 @dataclass
 class MaxentModel:
-    """Shared parts of the model; ``words`` is the table of all training words."""
+    """``words`` is the table of all training words with their log10 share of their class; the rest is small."""
 
     words: DataFrame
     frequent: dict[bytes, int]
-    prior: np.ndarray  # log share of each class
-    tokens: np.ndarray  # training tokens of each class
-    unseen: np.ndarray  # share of each class left for words never seen
-    discount: np.ndarray
+    bias: np.ndarray  # of each choice in the tree, from the classes' shares
+    unseen: np.ndarray  # log10 share of each class left for words never seen
+    tokens: int
     types: int
     weights: np.ndarray
 
 
-class Contexts:
-    """Classes of tokens and the hashed features of what stands before them."""
-
-    def __init__(self, frequent: dict[bytes, int], rows: int):
-        self.frequent, self.rows, self.words = frequent, rows, WordNumbers()
-        self.hash, self.kind = np.empty(0, np.uint64), np.empty(0, np.int64)
-
-    def read(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Word numbers, classes and feature rows (tokens x features) of all tokens in order."""
-        if self.words.trim():
-            self.hash, self.kind = self.hash[:0], self.kind[:0]
-        numbers = np.concatenate([self.words.read(row) for row in texts])
-        fresh = self.words.take_fresh()
-        self.hash = np.r_[self.hash, np.array([zlib.crc32(w) + 1 for w in fresh], np.uint64)]
-        self.kind = np.r_[self.kind, np.array([self.frequent.get(w, ending_class(w)) for w in fresh], np.int64)]
-        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        place = np.arange(len(numbers)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        word, kind = self.hash[numbers], self.kind[numbers]
-
-        def back(values: np.ndarray, by: int) -> np.ndarray:
-            return np.where(place >= by, np.roll(values, by), 0)
-
-        last, before = back(word, 1), back(word, 2)
-        classes = sum((back(kind + 1, by).astype(np.uint64) << np.uint64(8 * by) for by in (1, 2, 3)), np.uint64(0))
-        mixed = [last, last * np.uint64(0x9E3779B97F4A7C15) + before, before, classes]
-        rows = np.empty((len(numbers), FEATURES), np.uint16)
-        for i, value in enumerate(mixed):
-            value = (value + np.uint64(i << 40)) * np.uint64(0xD6E8FEB86659FD93)
-            rows[:, i] = (value ^ value >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(40) & np.uint64(self.rows - 1)
-        return numbers, kind, rows
-
-
-def class_logs(weights: np.ndarray, prior: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Natural log of every class's probability in each context."""
-    value = prior + weights[rows[:, 0]]
-    for i in range(1, FEATURES):
-        value += weights[rows[:, i]]
-    value -= value.max(axis=1, keepdims=True)
-    return value - np.log(np.exp(value).sum(axis=1, keepdims=True))
-
-
-def take_steps(weights: np.ndarray, slope: np.ndarray, seen: np.ndarray, prior: np.ndarray, kind: np.ndarray, rows: np.ndarray) -> None:
-    """Gradient steps over the tokens in order; a row's steps get shorter the more it has moved."""
-    for start in range(0, len(kind), BATCH):
-        part, own = rows[start : start + BATCH], kind[start : start + BATCH]
-        error = np.exp(class_logs(weights, prior, part))
-        error[np.arange(len(own)), own] -= 1
-        at = part.T.ravel()
-        order = np.argsort(at, kind="stable")
-        touched, first, n = np.unique(at[order], return_index=True, return_counts=True)
-        sums = np.add.reduceat(error[order % len(own)], first, axis=0)
-        slope[touched] += (sums**2).sum(axis=1)
-        seen[touched] += n
-        weights[touched] -= STEP * sums / np.sqrt(slope[touched] + 1e-6)[:, None]
-
-
-def train_round(docs: DataFrame, frequent: dict[bytes, int], prior: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def context_features(tokens: Tokens, frequent: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The class of every token, and the hashed features (tokens x 4) of what stands before it."""
+    hashes = np.fromiter(map(zlib.crc32, tokens.words), np.uint64, len(tokens.words)) + np.uint64(1)
+    classes = np.fromiter((frequent[w] if w in frequent else ending_class(w) for w in tokens.words), np.int64, len(tokens.words))
+    word, kind = hashes[tokens.numbers], classes[tokens.numbers]
+    place = np.arange(len(word)) - np.repeat(np.cumsum(tokens.sizes) - tokens.sizes, tokens.sizes)
+
+    def back(values: np.ndarray, by: int) -> np.ndarray:
+        moved = np.roll(values, by)
+        moved[place < by] = 0
+        return moved
+
+    last, before, marked = back(word, 1), back(word, 2), kind.astype(np.uint64) + np.uint64(1)
+    three = sum((back(marked, by) << np.uint64(10 * by) for by in (1, 2, 3)), np.uint64(0))
+    features, factor = np.empty((len(word), 4), np.int64), np.uint64(0xD6E8FEB86659FD93)
+    for i, value in enumerate((last, last * np.uint64(0x9E3779B97F4A7C15) + before, before, three)):
+        value = (value + np.uint64(i << 40)) * factor
+        features[:, i] = (value ^ value >> np.uint64(32)) * factor >> np.uint64(33)
+    return kind, features
+
+
+def choices(kind: np.ndarray, features: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """On each token's way down the tree: places of the weights, the log-odds of going right, and whether it does."""
+    nodes = kind[:, None] + CLASSES >> LEVELS - np.arange(LEVELS)
+    right = kind[:, None] >> LEVELS - 1 - np.arange(LEVELS) & 1
+    places = (features[:, :, None] ^ NODES[nodes][:, None, :]) & len(weights) - 1
+    return places, bias[nodes] + weights[places].sum(axis=1), right
+
+
+def class_logs(kind: np.ndarray, features: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Log10 of the probability of each token's class."""
+    logs = np.empty(len(kind))
+    for at in range(0, len(kind), 32_768):
+        _, odds, right = choices(kind[at : at + 32_768], features[at : at + 32_768], weights, bias)
+        logs[at : at + 32_768] = -np.logaddexp(0, np.where(right, -odds, odds)).sum(axis=1) / np.log(10)
+    return logs
+
+
+def take_steps(weights: np.ndarray, slope: np.ndarray, bias: np.ndarray, kind: np.ndarray, features: np.ndarray) -> None:
+    """Gradient steps over the tokens in order; a weight's steps get shorter the more it has moved."""
+    size = max(len(weights) // 32, 256)
+    for at in range(0, len(kind), size):
+        places, odds, right = choices(kind[at : at + size], features[at : at + size], weights, bias)
+        error = 1 / (1 + np.exp(-odds)) - right
+        sums = np.bincount(places.ravel(), np.broadcast_to(error[:, None, :], places.shape).ravel(), len(weights)).astype(np.float32)
+        slope += sums * sums
+        weights -= STEP * sums / np.sqrt(slope + 1e-6)
+
+
+def train_round(docs: DataFrame, frequent: dict[bytes, int], bias: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The weights after every task has taken its steps and their changes are averaged."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)
-    size = len(weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, contexts = shared.value.copy(), Contexts(frequent, size)
-        slope, seen = np.zeros(size, np.float32), np.zeros(size, np.float32)
+        own, slope = shared.value.copy(), np.zeros(len(shared.value), np.float32)
         for batch in batches:
-            for _, texts in token_slices(batch):
-                _, kind, rows = contexts.read(texts)
-                take_steps(own, slope, seen, prior, kind, rows)
-        change = (own - shared.value).astype(np.float16)
-        blocks = [at for at in range(0, size, BLOCK) if seen[at : at + BLOCK].any()]
-        yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), pa.array([seen[at : at + BLOCK].tobytes() for at in blocks], pa.binary()),
-                                          pa.array([change[at : at + BLOCK].tobytes() for at in blocks], pa.binary())], ["block", "seen", "change"])
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, list[np.ndarray]] = {}
+            for _, tokens in read_tokens(batch):
+                take_steps(own, slope, bias, *context_features(tokens, frequent))
+        own -= shared.value
+        blocks = [at for at in range(0, len(own), BLOCK) if slope[at : at + BLOCK].any()]
+        parts = [pa.array([values[at : at + BLOCK].tobytes() for at in blocks], pa.binary()) for values in (slope, own.astype(np.float16))]
+        yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), *parts], ["block", "slope", "change"])
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for block, seen, change in zip(*(column.to_pylist() for column in batch.columns)):
-                n = np.frombuffer(seen, np.float32).astype(float)
-                total = sums.setdefault(block, [np.zeros(BLOCK), np.zeros((BLOCK, CLASSES))])
-                total[0] += n
-                total[1] += n[:, None] * np.frombuffer(change, np.float16).reshape(BLOCK, CLASSES)
-        means = [(total / np.maximum(n, 1)[:, None]).astype(np.float32).tobytes() for n, total in sums.values()]
+            for block, slope, change in zip(*(column.to_pylist() for column in batch.columns)):
+                by = np.frombuffer(slope, np.float32).astype(float)
+                sums[block] = sums.get(block, 0) + np.stack([by, by * np.frombuffer(change, np.float16)])
+        means = [(total / np.maximum(by, 1e-30)).astype(np.float32).tobytes() for by, total in sums.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(means, pa.binary())], ["block", "change"])
 
-    changes = docs.select(text_column(docs)).mapInArrow(run, "block int, seen binary, change binary")
-    found, weights = changes.repartition("block").mapInArrow(add_up, "block int, change binary").toArrow(), weights.copy()
+    changes = docs.select(text_column(docs)).mapInArrow(run, "block int, slope binary, change binary")
+    found, weights = changes.repartition("block").mapInArrow(average, "block int, change binary").toArrow(), weights.copy()
     for block, change in zip(found.column("block").to_pylist(), found.column("change").to_pylist()):
-        weights[block : block + BLOCK] += np.frombuffer(change, np.float32).reshape(BLOCK, CLASSES)
+        weights[block : block + BLOCK] += np.frombuffer(change, np.float32)
     return weights
 
 
-def fit_maxent(docs: DataFrame, rounds: int = 2, most_rows: int = 2**16) -> MaxentModel:
+def by_class(values: np.ndarray, kind: Column) -> Column:
+    """The value of a class, from a table of one value per class."""
+    return F.get(F.array(*(F.lit(float(value)) for value in values)), kind)
+
+
+def fit_maxent(docs: DataFrame, rounds: int = 2, most_weights: int = 2**20) -> MaxentModel:
     """Learn from the text of all rows.
 
-    There is a row of weights for each training word, up to ``most_rows``
-    (65,536 at most); that bounds what is copied to tasks, not what is counted.
+    There are about eight weights for each training word, up to ``most_weights``;
+    that bounds what is copied to tasks, not what is counted.
     """
     checkpoint_root(docs.sparkSession)
     words = count_words(docs).checkpoint()
-    top = words.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    frequent = {bytes(row["word"]): i for i, row in enumerate(top)}
-    rest = words.filter(~F.col("word").isin([F.lit(word) for word in frequent])) if frequent else words
+    top = words.orderBy(F.desc("n"), "word").limit(CLASSES - ENDINGS).collect()
+    frequent = {bytes(row["word"]): ENDINGS + i for i, row in enumerate(top)}
+    ending = F.crc32(F.substring("word", -2, 2)) % ENDINGS
+    if frequent:
+        alone = F.create_map(*(F.lit(part) for item in frequent.items() for part in item))
+        ending = F.coalesce(F.try_element_at(alone, "word"), ending)
+    words = words.withColumn("class", ending.cast("int"))
     tokens, types, once, twice = np.zeros((4, CLASSES))
-    for i, row in enumerate(top):
-        tokens[i], types[i] = row["n"], 1
-    for row in rest.groupBy("class").agg(F.sum("n"), F.count("n"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).collect():
+    for row in words.groupBy("class").agg(F.sum("n"), F.count("n"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).collect():
         tokens[row[0]], types[row[0]], once[row[0]], twice[row[0]] = row[1:]
-    discount = np.where(np.arange(CLASSES) < FREQUENT, 0.0, (once + 1) / (once + 2 * twice + 2))
-    unseen = np.where(tokens > 0, discount * types / np.maximum(tokens, 1), 1.0)
-    prior = np.log((tokens + 1) / (tokens.sum() + CLASSES)).astype(np.float32)
-    size = min(max(BLOCK, 1 << int(types.sum()).bit_length()), most_rows)
-    weights = np.zeros((size, CLASSES), np.float32)
+    discount = np.where(np.arange(CLASSES) < ENDINGS, (once + 1) / (once + 2 * twice + 2), 0.0)
+    unseen = np.log10(np.where(tokens > 0, np.maximum(discount * types, 1e-300) / np.maximum(tokens, 1), 1.0))
+    tree = np.r_[np.zeros(CLASSES), tokens + 1]
+    for node in range(CLASSES - 1, 0, -1):
+        tree[node] = tree[2 * node] + tree[2 * node + 1]
+    bias = np.r_[0, np.log(tree[3::2] / tree[2::2])].astype(np.float32)
+    weights = np.zeros(min(max(BLOCK, 8 << int(types.sum()).bit_length()), most_weights), np.float32)
     for turn in range(rounds):
         part = docs.filter(F.pmod(F.xxhash64(text_column(docs)), F.lit(rounds)) == turn)
-        weights = train_round(part, frequent, prior, weights)
-    return MaxentModel(words.select("word", "n"), frequent, prior, tokens, unseen, discount, int(types.sum()), weights)
-
-
-CHUNKS = ("chunk bigint, word binary, class int, texts array<int>, times array<int>, ids array<bigint>, logs array<double>")
-SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+        weights = train_round(part, frequent, bias, weights)
+    share = F.log10((F.col("n") - by_class(discount, F.col("class"))) / by_class(tokens, F.col("class")))
+    return MaxentModel(words.select("word", "n", share.alias("share")), frequent, bias, unseen, int(tokens.sum()), int(types.sum()), weights)
 
 
-def lists(values: np.ndarray, starts: np.ndarray, kind: pa.DataType) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.r_[starts, len(values)].astype(np.int32)), pa.array(values, kind))
+ROWS = "row bigint, doc_id bigint, word binary, class int, n_tokens bigint, known bigint, base double, score double"
 
 
-def score_texts(docs: DataFrame, model: MaxentModel) -> DataFrame:
+def score_texts(docs: DataFrame, model: MaxentModel, most_copied: int = 2**16) -> DataFrame:
     """Per row: doc_id, n_tokens, n_known, train_tokens, base_score and score, both log10.
 
     ``base_score`` is that of single words with one added to every count. Tasks
-    work out the classes' probabilities and list each distinct word of some
-    thousand texts once, with the texts that hold it; the words then meet their counts by a join.
+    add up what they know of each text: the classes' probabilities and the shares
+    of the ``most_copied`` most frequent words. They list each text's other words,
+    which meet their counts by a join.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.frequent, model.prior, model.weights))
-    tokens, unseen, discount = model.tokens, model.unseen, model.discount
-    total = int(tokens.sum())
-    floor = total + model.types + 1
+    spark, floor = docs.sparkSession, model.tokens + model.types + 1
+    top = model.words.orderBy(F.desc("n"), "word").limit(most_copied).toArrow()
+    shared = spark.sparkContext.broadcast((model.frequent, model.bias, model.weights, top))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, prior, weights = shared.value
-        contexts, chunk = Contexts(frequent, len(weights)), TaskContext.get().partitionId() << 32
+        frequent, bias, weights, top = shared.value
+        places = {word: i for i, word in enumerate(top.column("word").to_pylist())}
+        base = np.r_[np.log10((top.column("n").to_numpy() + 1) / floor), 0]
+        share, done = np.r_[top.column("share").to_numpy(), 0], TaskContext.get().partitionId() << 40
         for batch in batches:
-            for start, texts in token_slices(batch):
-                numbers, kind, rows = contexts.read(texts)
-                logs = np.concatenate([class_logs(weights, prior, rows[at : at + BATCH])[np.arange(len(own)), own]
-                                       for at in range(0, len(kind), BATCH) for own in [kind[at : at + BATCH]]])
-                text = np.repeat(np.arange(len(texts)), [len(row) for row in texts])
-                pairs, times = np.unique(numbers.astype(np.int64) * len(texts) + text, return_counts=True)
-                used, first = np.unique(pairs // len(texts), return_index=True)
-                names = list(contexts.words)
-                nothing = pa.nulls(len(used), pa.list_(pa.int64())), pa.nulls(len(used), pa.list_(pa.float64()))
-                columns = ["chunk", "word", "class", "texts", "times", "ids", "logs"]
+            for start, tokens in read_tokens(batch):
+                kind, features = context_features(tokens, frequent)
+                texts, words = len(tokens.sizes), np.array([places.get(word, -1) for word in tokens.words])
+                text, place = np.repeat(np.arange(texts), tokens.sizes), words[tokens.numbers]
+                logs = class_logs(kind, features, weights, bias) + share[place]
+                known, base_sum, score = (np.bincount(text, weights=value, minlength=texts) for value in (place >= 0, base[place], logs))
+                nothing = [pa.nulls(texts, kind) for kind in (pa.binary(), pa.int32())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(used), chunk)), pa.array([names[i] for i in used.tolist()], pa.binary()), pa.array(contexts.kind[used].astype(np.int32)),
-                     lists((pairs % len(texts)).astype(np.int32), first, pa.int32()), lists(times.astype(np.int32), first, pa.int32()), *nothing], columns)
-                # One more row holds what is known by text. A line break keeps its key apart from every word.
-                ids = batch.column("doc_id").slice(start, len(texts)).to_pylist()
-                whole = np.bincount(text, weights=logs / np.log(10), minlength=len(texts))
+                    [pa.array(np.arange(texts) + done), batch.column("doc_id").slice(start, texts), *nothing, pa.array(tokens.sizes),
+                     pa.array(known.astype(np.int64)), pa.array(base_sum), pa.array(score)], [part.split()[0] for part in ROWS.split(", ")])
+                rare = np.flatnonzero(place < 0)
+                pairs, times = np.unique(tokens.numbers[rare] * texts + text[rare], return_counts=True)
+                first, kinds = pairs // texts, np.zeros(len(tokens.words), np.int32)
+                kinds[tokens.numbers] = kind
+                zeros = [pa.nulls(len(pairs), kind) for kind in (pa.int64(), pa.float64(), pa.float64())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([chunk]), pa.array([b"\n%d" % chunk], pa.binary()), pa.nulls(1, pa.int32()), pa.nulls(1, pa.list_(pa.int32())),
-                     pa.nulls(1, pa.list_(pa.int32())), pa.array([ids], pa.list_(pa.int64())), pa.array([whole.tolist()], pa.list_(pa.float64()))], columns)
-                chunk += 1
-
-    def add_up(chunk: pa.Table) -> pa.Table:
-        chunk = chunk.combine_chunks()
-        whole = chunk.filter(pc.is_valid(chunk["ids"]))
-        ids, score = whole["ids"][0].values, np.array(whole["logs"][0].as_py())
-        words = chunk.filter(pc.is_null(chunk["ids"]))
-        n, kind = words["n"].to_numpy().astype(float), words["class"].to_numpy()
-        share = np.where(n > 0, (n - discount[kind]) / np.maximum(tokens[kind], 1), unseen[kind])
-        sizes = pc.list_value_length(words["texts"]).to_numpy()
-        text, times = (pc.list_flatten(words[name]).to_numpy() for name in ("texts", "times"))
-        values = [np.ones(len(n)), n > 0, np.log10((n + 1) / floor), np.log10(share)]
-        sums = [np.bincount(text, weights=times * np.repeat(value, sizes), minlength=len(ids)) for value in values]
-        return pa.table({"doc_id": ids, "n_tokens": sums[0].astype(np.int64), "n_known": sums[1].astype(np.int64),
-                         "base_score": sums[2], "score": score + sums[3]})
-
-    listed = docs.select(F.col("doc_id").cast("bigint"), text_column(docs)).mapInArrow(run, CHUNKS)
-    counted = listed.join(model.words, "word", "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    return counted.groupBy("chunk").applyInArrow(add_up, SCORES).withColumn("train_tokens", F.lit(total).cast("bigint"))
+                    [pa.array(pairs % texts + done), pa.nulls(len(pairs), pa.int64()), pa.array(tokens.words, pa.binary()).take(pa.array(first)),
+                     pa.array(kinds[first]), pa.array(times), *zeros], [part.split()[0] for part in ROWS.split(", ")])
+                done += texts
+
+    listed = docs.select(F.col("doc_id").cast("bigint"), text_column(docs)).mapInArrow(run, ROWS)
+    # Rows that sum up a text have no word; a line break keeps their keys apart from all words and from each other.
+    key = F.coalesce("word", F.concat(F.lit("\n"), F.col("row").cast("string")).cast("binary"))
+    counted = listed.withColumn("word", key).join(model.words, "word", "left")
+    rare, times, n = F.col("class").isNotNull(), F.col("n_tokens"), F.coalesce("n", F.lit(0))
+    sums = counted.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"),
+        F.sum(F.when(~rare, times)).alias("n_tokens"),
+        F.sum(F.when(~rare, F.col("known")).when(n > 0, times).otherwise(0)).alias("n_known"),
+        F.sum(F.when(rare, times * F.log10((n + 1) / floor)).otherwise(F.col("base"))).alias("base_score"),
+        F.sum(F.when(rare, times * F.coalesce("share", by_class(model.unseen, F.col("class")))).otherwise(F.col("score"))).alias("score"))
+    return sums.drop("row").withColumn("train_tokens", F.lit(model.tokens).cast("bigint"))

@@ -61,12 +61,14 @@ def test_texts_not_seen_score_higher_than_by_single_words(spark):
 def test_probabilities_of_all_next_words_add_up_to_one(spark):
     docs = spark.createDataFrame(list(enumerate(sentences(200, 3) + [f"the w{i} w{i % 50}" for i in range(400)])), SCHEMA)
     model = maxent.fit_maxent(docs)
-    words = {bytes(r["word"]): r["n"] for r in model.words.collect()}
-    _, _, rows = maxent.Contexts(model.frequent, len(model.weights)).read([[b"the", b"cat", b"ran"]])
-    classes = np.exp(maxent.class_logs(model.weights, model.prior, rows[-1:]))[0]
-    kinds = {word: model.frequent.get(word, maxent.ending_class(word)) for word in words}
-    known = sum(classes[k] * (words[w] - model.discount[k]) / model.tokens[k] for w, k in kinds.items())
-    assert known + (classes * model.unseen).sum() == pytest.approx(1, abs=1e-4)
+    _, features = maxent.context_features(maxent.Tokens([b"", b"the", b"cat", b"ran"], np.array([1, 2, 3, 0]), np.array([4])), model.frequent)
+    every = np.arange(maxent.CLASSES)
+    classes = 10 ** maxent.class_logs(every, np.repeat(features[-1:], len(every), axis=0), model.weights, model.bias)
+    assert classes.sum() == pytest.approx(1, abs=1e-4)
+    inside = np.where(every < maxent.ENDINGS, 10**model.unseen, 0)
+    for row in model.words.collect():
+        inside[model.frequent.get(bytes(row["word"]), maxent.ending_class(bytes(row["word"])))] += 10 ** row["share"]
+    assert inside == pytest.approx(np.ones(len(every)))
 
 
 def test_likelihood_of_odd_tables(spark):
