@@ -164,11 +164,12 @@ def collect_models(langs: list[str], levels: list[DataFrame], symbols: int) -> L
     """The estimates as sorted arrays."""
     grams, contexts = [], []
     for level in levels:
-        rows = level.select("lang", "gram", "context", F.col("share").cast("float"), F.col("left").cast("float")).toPandas()
+        # Arrow whatever the session's settings: rows as Python objects would take ten times the memory.
+        rows = level.select("lang", "gram", "context", F.col("share").cast("float"), F.col("left").cast("float")).toArrow()
         for out, key, value, default in ((grams, "gram", "share", 0.0), (contexts, "context", "left", 1.0)):
             union, place = np.unique(rows[key].to_numpy(), return_inverse=True)
             table = np.full((len(union), len(langs)), default, np.float32)
-            table[place, rows["lang"].to_numpy()] = rows[value]
+            table[place, rows["lang"].to_numpy()] = rows[value].to_numpy()
             out.append((union, table))
     return LanguageModels(langs, grams, contexts, symbols)
 
@@ -336,9 +337,9 @@ def identify_languages(docs: DataFrame, models: LanguageModels | StoredModels |
 
 
 def keep_languages(docs: DataFrame, models: LanguageModels | StoredModels | None, deviations: float = 8.0) -> DataFrame:
-    """The rows, with all their columns, whose text isn't rejected."""
+    """The rows, with all their columns, whose text isn't rejected; without models there is no ground to reject any."""
     if models is None:
-        return docs.limit(0)
+        return docs
     if isinstance(models, StoredModels):
         kept = look_up_texts(docs, models, deviations).filter(~F.col("rejected")).select(F.col("digest").alias("kept_digest"))
         return docs.join(kept, F.sha2(docs["text"].cast("string"), 256) == kept["kept_digest"], "left_semi")

@@ -10,9 +10,8 @@ patterns with enough distinct seeds and a high confidence mark every other
 instance in their place as an identifier.
 
 Null and empty texts have no spans. Offsets count code points and ends are
-exclusive. Repeated rows with one doc_id get the spans of each other's text
-only if their texts are equal, so doc_id should name a text. Extra columns are
-ignored.
+exclusive. Rows that repeat a doc_id, or have none, each keep the spans of their
+own text. Empty tables give empty results. Extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -81,6 +80,16 @@ def find_formats(text: str) -> list[Span]:
     return spans
 
 
+def words_before(text: str, stop: int, n: int) -> list[str]:
+    """The last n words before a place, in lower case. Looks further back only where words are long."""
+    reach = 80
+    words = text[max(0, stop - reach) : stop].split()
+    while len(words) <= n and reach < stop:
+        reach *= 4
+        words = text[max(0, stop - reach) : stop].split()
+    return [word.lower() for word in words[-n:]]
+
+
 def find_instances(text: str, spans: list[Span]) -> list[dict]:
     """Identifier-like strings with the two words before them; known marks the seeds."""
     covered = sorted((start, stop) for _, start, stop in spans)
@@ -99,8 +108,7 @@ def find_instances(text: str, spans: list[Span]) -> list[dict]:
         if start < edge or any(a < stop and start < b and (a, b) != (start, stop) for a, b in covered):
             continue
         edge = stop
-        before = text[max(0, start - 80) : start].lower().split()[-3:]
-        words = [w for w in (word.strip("\"'([{<:,.;") for word in before) if w][-2:]
+        words = [w for w in (word.strip("\"'([{<:,.;") for word in words_before(text, start, 3)) if w][-2:]
         if len(words) == 2 and not any(c.isdigit() for c in "".join(words)):
             digest = hashlib.blake2b(text[start:stop].encode("utf-8", "replace"), digest_size=8).digest()
             out.append({"pattern": " ".join(words), "instance": int.from_bytes(digest, "little", signed=True),
@@ -109,7 +117,7 @@ def find_instances(text: str, spans: list[Span]) -> list[dict]:
 
 
 def scan_texts(docs: DataFrame) -> DataFrame:
-    """One pass over all texts: doc_id, spans of the fixed formats and identifier-like strings."""
+    """One pass over all texts: doc_id, hash of the text, spans of the fixed formats and identifier-like strings."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -118,11 +126,12 @@ def scan_texts(docs: DataFrame) -> DataFrame:
                 spans = find_formats(text) if text else []
                 found = find_instances(text, spans) if text else []
                 rows.append(([{"kind": k, "start": a, "stop": b} for k, a, b in spans], found))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "spans": [r[0] for r in rows], "found": [r[1] for r in rows]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "hash": batch["hash"], "spans": [r[0] for r in rows], "found": [r[1] for r in rows]})
 
     span = "start: int, stop: int"
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInPandas(
-        run, f"doc_id bigint, spans array<struct<kind: string, {span}>>, "
+    text = docs["text"].cast("string")
+    return docs.select(F.col("doc_id").cast("bigint"), text.alias("text"), F.xxhash64(text).alias("hash")).mapInPandas(
+        run, f"doc_id bigint, hash bigint, spans array<struct<kind: string, {span}>>, "
              f"found array<struct<pattern: string, instance: bigint, {span}, known: boolean, fixed: boolean>>")
 
 
@@ -147,24 +156,32 @@ def confident_patterns(found: DataFrame, rounds: int = 3, seeds: int = 5, confid
             .filter(F.col("belief") >= confidence))
 
 
+def join_by_text(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """What was found in the text of each row, by its hash and doc_id; texts may repeat an id or have none."""
+    found = found.withColumnsRenamed({"doc_id": "found_id", "hash": "found_hash"})
+    same = (F.col("hash") == F.col("found_hash")) & F.col("doc_id").eqNullSafe(F.col("found_id"))
+    return rows.join(found, same, "left").drop("found_id", "found_hash")
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """doc_id and spans (kind, start, stop) of every text: by kind in the order of KINDS, then "id", and by start."""
+    """doc_id, spans (kind, start, stop) and hash of every text; spans by kind in the order of KINDS, then "id", and by start."""
     checkpoint_root(docs.sparkSession)
     scanned = scan_texts(docs).checkpoint()
-    found = scanned.select("doc_id", F.explode("found").alias("at")).select("doc_id", "at.*")
+    found = scanned.select("doc_id", "hash", F.explode("found").alias("at")).select("doc_id", "hash", "at.*")
     patterns = confident_patterns(found.select("pattern", "instance", "known"))
     revealed = (found.filter(~F.col("fixed")).join(patterns, "pattern")
-                .groupBy("doc_id").agg(F.sort_array(F.collect_set(
+                .groupBy("doc_id", "hash").agg(F.sort_array(F.collect_set(
                     F.struct(F.lit(FOUND).alias("kind"), "start", "stop"))).alias("revealed")))
     none = F.array().cast("array<struct<kind: string, start: int, stop: int>>")
-    return scanned.join(revealed, "doc_id", "left").select(
-        "doc_id", F.concat("spans", F.coalesce("revealed", none)).alias("spans"))
+    return join_by_text(scanned, revealed).select("doc_id", F.concat("spans", F.coalesce("revealed", none)).alias("spans"), "hash")
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """The same rows and columns with each span's text replaced by its kind in brackets, and n_chars counted anew."""
-    spans = find_personal_data(docs).filter(F.size("spans") > 0).dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "_doc_id")
-    joined = docs.join(spans, F.col("doc_id") == F.col("_doc_id"), "left").drop("_doc_id")
+    spans = find_personal_data(docs).filter(F.size("spans") > 0).dropDuplicates(["doc_id", "hash"])
+    # Columns of any name stay apart from those of the spans while they are in a struct.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("bigint"), F.xxhash64(docs["text"].cast("string")).alias("hash"))
+    joined = join_by_text(rows, spans)
 
     @F.pandas_udf("string")
     def masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -180,12 +197,12 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(masked("text", "spans"))
-    joined = joined.withColumn("text", text)
+    found, text = F.col("spans").isNotNull(), F.col("row")["text"]
+    joined = joined.withColumn("masked", F.when(found, masked(text, "spans")).otherwise(text))
+    new = {"text": F.col("masked")}
     if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        joined = joined.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(length))
-    return joined.select(docs.columns)
+        new["n_chars"] = F.when(found, F.length("masked").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("row")["n_chars"])
+    return joined.select(*(new.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
 
 
 def report_spans(found: DataFrame) -> DataFrame:

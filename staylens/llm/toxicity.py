@@ -253,8 +253,8 @@ def fit_toxicity(docs: DataFrame, max_rows: int = 6000) -> ToxicityModel:
     picked = F.lit(False)
     for kind, size in sizes.items():
         picked |= (F.col("toxic") == kind) & (F.pmod(F.xxhash64("doc_id"), F.lit(size)) < max_rows // 2)
-    rows = docs.filter(picked).toPandas().sort_values("doc_id")
-    return learn(rows["text"].tolist(), rows["toxic"].to_numpy())
+    rows = docs.filter(picked).toArrow().sort_by("doc_id")
+    return learn(rows["text"].to_pylist(), rows["toxic"].to_numpy())
 
 
 class ToxicityScorer:
