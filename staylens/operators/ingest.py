@@ -92,6 +92,9 @@ def publication_timeline(pages: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- manifests
 
+STRICT = {"allowSingleQuotes": "false"}
+
+
 def is_json_array(c: Column | str) -> Column:
     """True when text is exactly one valid JSON array.
 
@@ -100,7 +103,7 @@ def is_json_array(c: Column | str) -> Column:
     array, which only reads as two elements if the text is one whole value.
     """
     text = F.col(c) if isinstance(c, str) else c
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(', "end"]')), "array<string>")
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(', "end"]')), "array<string>", STRICT)
     whole = (F.size(pair) == 2) & (F.element_at(pair, -1) == "end")
     return F.coalesce(F.ltrim(text, F.lit(C.WHITESPACE)).startswith("[") & whole, F.lit(False))
 
@@ -108,7 +111,7 @@ def is_json_array(c: Column | str) -> Column:
 def manifest_entries(docs: DataFrame) -> DataFrame:
     """One row per element of every manifest body that is a valid JSON array, position kept."""
     parsed = docs.filter(is_json_array("body")).select(
-        "doc_id", "city", "written_at", F.from_json("body", MANIFEST_SCHEMA).alias("items"))
+        "doc_id", "city", "written_at", F.from_json("body", MANIFEST_SCHEMA, STRICT).alias("items"))
     return parsed.select(
         "doc_id", "city", "written_at", F.posexplode("items").alias("pos", "item"),
     ).select(
@@ -286,6 +289,25 @@ def snapshot_catalog(local_files: DataFrame) -> DataFrame:
     )
 
 
+def load_plan(local_files: DataFrame, listings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Snapshot files on disk with no loaded rows ('load'), or changed after their last load ('reload').
+
+    Empty files and names other than ``YYYY-MM-listings.csv.gz`` and
+    ``YYYY-MM-calendar.csv.gz`` don't count. Each table is read for its city,
+    snapshot and loaded_at only, and summed up per city and month.
+    """
+    files = local_files.filter((F.col("size_bytes") > 0) & F.col("file_name").rlike(SNAPSHOT_FILE)).select(
+        "city", "file_name", F.try_to_date(F.concat(F.substring("file_name", 1, 7), F.lit("-01")), "yyyy-MM-dd").alias("snapshot"),
+        F.regexp_extract("file_name", SNAPSHOT_FILE, 3).alias("source"), "modified_at")
+    loaded = [table.groupBy("city", F.trunc("snapshot", "month").alias("snapshot")).agg(F.max("loaded_at").alias("last_loaded"))
+              .withColumn("source", F.lit(source)) for source, table in (("listings", listings), ("calendar", calendar))]
+    known = files.filter(F.col("snapshot").isNotNull() & F.col("source").isin("listings", "calendar"))
+    plan = known.join(loaded[0].unionByName(loaded[1]), ["city", "snapshot", "source"], "left")
+    action = F.when(F.col("last_loaded").isNull(), "load").when(F.col("modified_at") > F.col("last_loaded"), "reload")
+    return plan.withColumn("action", action).filter("action is not null").select(
+        "city", "file_name", "snapshot", "source", "action", "modified_at", "last_loaded")
+
+
 def published_vs_local(docs: DataFrame, local_files: DataFrame, links: DataFrame,
                        attempts: DataFrame) -> DataFrame:
     """Every published destination of every valid manifest: on disk, fetched, or missing."""

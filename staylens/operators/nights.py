@@ -178,6 +178,51 @@ def inferred_stays(calendar: DataFrame) -> DataFrame:
     return stays.select(*LISTING, "start_date", "end_date", "nights")
 
 
+def unbookable_gaps(calendar: DataFrame) -> DataFrame:
+    """Runs of free nights between two taken ones that are shorter than the stay their first night asks for.
+
+    A date without rows is neither free nor taken, so a run beside one is no
+    gap. ``lost_value`` adds up the nights' prices; nights without one add 0.
+    """
+    values = calendar_values(calendar).repartition(*LISTING)
+    nights = values.groupBy(*NIGHT).agg(
+        F.max("is_available").alias("free"), F.max("price").alias("price"), F.min("minimum_nights").alias("minimum_nights"))
+    w = Window.partitionBy(*LISTING).orderBy("date")
+    before, after = F.lag(F.struct("date", "free")).over(w), F.lead(F.struct("date", "free")).over(w)
+    states = nights.withColumns({"island": F.date_sub("date", F.row_number().over(w)), "before": before, "after": after})
+    # Free nights with one island number follow each other without a break, but taken ones may lie between: count those.
+    states = states.withColumn("taken_before", F.count_if(~F.col("free")).over(w)).filter("free")
+    gaps = states.groupBy(*LISTING, "island", "taken_before").agg(
+        F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count(F.lit(1)).cast("int").alias("nights"),
+        F.min_by("minimum_nights", "date").alias("minimum_nights"), F.min_by("before", "date").alias("before"),
+        F.max_by("after", "date").alias("after"), F.coalesce(F.sum("price"), F.lit(0)).cast("decimal(28,2)").alias("lost_value"))
+    bounded = (~F.col("before.free") & (F.datediff("start_date", "before.date") == 1)
+               & ~F.col("after.free") & (F.datediff("after.date", "end_date") == 1))
+    return gaps.filter(bounded & (F.col("nights") < F.col("minimum_nights"))).select(
+        *LISTING, "start_date", "end_date", "nights", "minimum_nights", "lost_value")
+
+
+def price_response(calendar: DataFrame) -> DataFrame:
+    """Share of free nights booked by the next snapshot, by price as a percentage of the listing's usual one.
+
+    The usual price is the median over the listing's free nights in a snapshot.
+    Percentages are rounded down to tens, in whole cents, so 110% is exactly 110.
+    """
+    values = calendar_values(calendar)
+    nights = (values.filter(F.col("listing_id").isNotNull()).repartition("city", "listing_id").groupBy(*NIGHT)
+              .agg(F.max("is_available").alias("free"), F.max("price").alias("price")))
+    free_price = F.when(F.col("free"), F.col("price"))
+    usual = F.percentile(free_price.cast("double"), F.lit(0.5)).over(Window.partitionBy("city", "listing_id", "snapshot"))
+    # A median of cents is a multiple of half a cent: twice the cents is a whole number.
+    doubled = F.round(usual * 200).cast("decimal(20,0)")
+    band = F.floor(free_price * 2000 / doubled).cast("int") * 10
+    priced = nights.withColumn("price_band", F.when(doubled > 0, band))
+    pairs = _after_previous(priced, values, Window.partitionBy("city", "listing_id", "date"), {"band": "price_band"})
+    out = pairs.filter(F.col("band").isNotNull()).groupBy("city", F.col("band").alias("price_band")).agg(
+        F.count(F.lit(1)).alias("nights"), F.count_if(~F.col("free")).alias("booked"))
+    return out.withColumn("booked_share", F.col("booked") / F.col("nights"))
+
+
 def _after_previous(rows: DataFrame, calendar: DataFrame, group: WindowSpec, before: dict[str, str]) -> DataFrame:
     """Rows whose group also has a row in the city's previous snapshot, with values of that row.
 

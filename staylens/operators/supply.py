@@ -129,6 +129,12 @@ def _newest_first() -> list[Column]:
             F.col("accommodates").desc_nulls_last(), F.col("neighbourhood").desc_nulls_last()]
 
 
+def listing_per_snapshot(listings: DataFrame) -> DataFrame:
+    """One row per city, snapshot and id: of repeated ids, the row that also counts as the listing's current one."""
+    best = Window.partitionBy("city", "snapshot", "id").orderBy(*_newest_first(), F.col("review_scores_rating").desc_nulls_last())
+    return listings.withColumn("rk", F.row_number().over(best)).filter("rk = 1").drop("rk")
+
+
 TRACKED = ["host_id", "room_type", "accommodates", "price", "neighbourhood"]
 
 
@@ -196,6 +202,26 @@ def current_listings(listings: DataFrame) -> DataFrame:
     return merged_current(listings).drop("neighbourhood", "snapshots")
 
 
+def listing_survival(listings: DataFrame) -> DataFrame:
+    """How many listings first seen in a snapshot are still there in each later one of their city.
+
+    Listings are counted by when they were first and last seen, and by every
+    snapshot they were seen in; those small counts meet the city's snapshots,
+    so no listing is paired with snapshots it isn't in. Rows without an id don't count.
+    """
+    seen = listings.filter(F.col("id").isNotNull()).select("city", "id", "snapshot").distinct()
+    life = seen.groupBy("city", "id").agg(F.min("snapshot").alias("cohort"), F.max("snapshot").alias("last"))
+    ended = life.groupBy("city", "cohort", "last").agg(F.count(F.lit(1)).alias("n"))
+    present = seen.join(life, ["city", "id"]).groupBy("city", "cohort", "snapshot").agg(F.count(F.lit(1)).alias("present"))
+    snapshots = listings.select("city", "snapshot").distinct()
+    table = ended.join(snapshots, "city").filter("snapshot >= cohort").groupBy("city", "cohort", "snapshot").agg(
+        F.sum("n").alias("cohort_size"), F.sum(F.when(F.col("last") < F.col("snapshot"), F.col("n")).otherwise(0)).alias("gone"))
+    present_or_none = F.coalesce("present", F.lit(0)).cast("bigint")
+    return table.join(present, ["city", "cohort", "snapshot"], "left").select(
+        "city", "cohort", "snapshot", C.months_apart("snapshot", "cohort").alias("months_since"), "cohort_size",
+        present_or_none.alias("present"), "gone", (present_or_none / F.col("cohort_size")).alias("share"))
+
+
 def chained_price_index(listings: DataFrame) -> DataFrame:
     """Monthly listed-price index per city, chained over listings priced in consecutive snapshots.
 

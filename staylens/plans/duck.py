@@ -132,3 +132,11 @@ def listing_nights(table: str = "calendar_days") -> str:
 def previous_snapshots(table: str) -> str:
     return (f"(SELECT city, snapshot, lag(snapshot) OVER (PARTITION BY city ORDER BY snapshot) "
             f"AS previous_snapshot FROM (SELECT DISTINCT city, snapshot FROM {table}))")
+
+
+def listing_per_snapshot(table: str = "listing_snapshots") -> str:
+    """One row per city, snapshot and id, the newest delivery first."""
+    return (f"(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY city, snapshot, id ORDER BY "
+            f"loaded_at DESC NULLS LAST, price DESC NULLS LAST, name ASC NULLS LAST, host_id DESC NULLS LAST, "
+            f"room_type DESC NULLS LAST, accommodates DESC NULLS LAST, neighbourhood DESC NULLS LAST, "
+            f"review_scores_rating DESC NULLS LAST) AS rk FROM {table}) WHERE rk = 1)")

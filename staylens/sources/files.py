@@ -32,16 +32,21 @@ def discover_snapshots(spark: SparkSession, root: str) -> DataFrame:
     Names that are not ``YYYY-MM-<lowercase word>.csv.gz`` are left out.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv.gz")
-             .option("recursiveFileLookup", "true").load(root).select("path"))
+             .option("recursiveFileLookup", "true").load(root).select("path", F.col("_metadata.file_path").alias("encoded")))
     named = files.filter(F.regexp_extract("path", r"([^/]+)$", 1).rlike(SNAPSHOT_NAME))
-    return named.select("path", *_place()).filter(F.col("snapshot").isNotNull())
+    return named.select("path", *path_labels("encoded")).filter(F.col("snapshot").isNotNull())
 
 
-def _place() -> list[Column]:
-    """City, snapshot and source named by a snapshot file's path (column path)."""
-    name = F.regexp_extract("path", r"([^/]+)$", 1)
+def _decoded(name: Column) -> Column:
+    """Part of a ``_metadata.file_path``, which is percent-encoded but keeps plus signs."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
+def path_labels(encoded: str) -> list[Column]:
+    """City, snapshot and source named by a snapshot file's ``_metadata.file_path``, held in a column."""
+    name = F.regexp_extract(encoded, r"([^/]+)$", 1)
     day = F.concat_ws("-", F.regexp_extract(name, SNAPSHOT_NAME, 1), F.regexp_extract(name, SNAPSHOT_NAME, 2), F.lit("01"))
-    return [F.url_decode(F.replace(F.regexp_extract("path", r"([^/]+)/[^/]+$", 1), F.lit("+"), F.lit("%2B"))).alias("city"),
+    return [_decoded(F.regexp_extract(encoded, r"([^/]+)/[^/]+$", 1)).alias("city"),
             F.try_to_date(day, "yyyy-MM-dd").alias("snapshot"), F.regexp_extract(name, SNAPSHOT_NAME, 3).alias("source")]
 
 
@@ -92,7 +97,7 @@ def scan_snapshot(spark: SparkSession, root: str, source: str,
             raise KeyError(f"columns {missing} not in files with header {header!r}")
         parts.append(df.select(F.col("_metadata.file_path").alias("path"), *cols))
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    city, snapshot, _ = _place()
+    city, snapshot, _ = path_labels("path")
     return stacked.select(*[c for c in stacked.columns if c != "path"], city, snapshot)
 
 
@@ -103,13 +108,13 @@ def snapshots_to_parquet(df: DataFrame, path: str) -> None:
 
 
 def scan_manifests(spark: SparkSession, root: str) -> DataFrame:
-    """Per-city manifest files ``<root>/<city>.json``: one row per element with its position.
+    """Per-city manifest files: one row per element with its position.
 
-    A missing folder gives no rows; a file that is not a JSON array gives none.
+    They are ``<root>/<city>.json``, or ``<root>/city=<city>/`` as
+    ``write_manifests`` leaves them. A file that is not a JSON array gives no rows.
     """
-    files = (spark.read.option("pathGlobFilter", "*.json").text(root, wholetext=True)
-             .withColumn("path", F.col("_metadata.file_path")))
-    city = F.regexp_extract("path", r"([^/]+)\.json$", 1)
+    files = spark.read.option("pathGlobFilter", "*.{json,txt}").option("inferSchema", False).text(root, wholetext=True)
+    city = F.col("city").cast("string") if "city" in files.columns else _decoded(F.regexp_extract("_metadata.file_path", r"([^/]+)\.json$", 1))
     items = files.filter(is_json_array("value")).select(city.alias("city"), F.from_json("value", MANIFEST_SCHEMA).alias("items"))
     return items.select("city", F.posexplode("items").alias("pos", "item")).select(
         "city", F.col("pos").cast("int"), F.col("item.url").alias("url"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "markets", "listing_snapshots", "calendar_days", "index_pages",
-    "manifest_docs", "archive_links", "local_files", "fetch_attempts",
+    "manifest_docs", "archive_links", "local_files", "fetch_attempts", "listing_details",
 )
 
 

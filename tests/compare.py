@@ -13,7 +13,7 @@ import os
 import duckdb
 
 TABLES = ["markets", "listing_snapshots", "calendar_days", "index_pages", "manifest_docs",
-          "archive_links", "local_files", "fetch_attempts"]
+          "archive_links", "local_files", "fetch_attempts", "listing_details"]
 
 _NUMERIC = ("DOUBLE", "FLOAT", "DECIMAL", "REAL")
 
