@@ -262,8 +262,8 @@ def calendar_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 CALENDAR_QUALITY_REPORT_SQL = f"""
 WITH b AS (
   SELECT city, snapshot, count(*)::BIGINT AS rows,
-         count(*) FILTER (WHERE {duck.blank('price')})::BIGINT AS null_price,
-         count(*) FILTER (WHERE {duck.price_bad('price')})::BIGINT AS bad_price,
+         count(*) FILTER (WHERE coalesce(price = '', true))::BIGINT AS null_price,
+         count(*) FILTER (WHERE price <> '' AND {duck.price('price')} IS NULL)::BIGINT AS bad_price,
          count(*) FILTER (WHERE available IS NULL OR available NOT IN ('t', 'f'))::BIGINT AS bad_flag,
          count(*) FILTER (WHERE {duck.iso_date('date')} IS NULL)::BIGINT AS null_date,
          count(DISTINCT listing_id)::BIGINT AS listings

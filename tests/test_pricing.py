@@ -8,7 +8,7 @@ import random
 
 import pytest
 
-from staylens.operators import nearby, nights, supply
+from staylens.operators import nearby, nights, quality, supply
 
 DAY = dt.date(2022, 1, 1)
 CALENDAR = "city string, snapshot date, listing_id long, date string, available string, price string, minimum_nights int, maximum_nights int, loaded_at timestamp"
@@ -87,3 +87,9 @@ def test_a_listing_that_pauses_is_neither_present_nor_gone(spark):
     assert sorted((r["cohort"].month, r["snapshot"].month, r["months_since"], r["cohort_size"], r["present"], r["gone"], r["share"]) for r in found) == [
         (1, 1, 0, 2, 2, 0, 1.0), (1, 2, 1, 2, 1, 1, 0.5), (1, 3, 2, 2, 0, 1, 0.0), (1, 4, 3, 2, 1, 1, 0.5),
         (2, 2, 0, 1, 1, 0, 1.0), (2, 3, 1, 1, 1, 0, 1.0), (2, 4, 2, 1, 0, 1, 0.0)]
+
+
+def test_a_price_of_white_space_is_bad_and_an_empty_one_missing(spark):
+    rows = calendar(spark, [(1, day, "t", price, 1) for day, price in enumerate([" ", "", None, "$5", "x"], start=1)])
+    report = quality.calendar_quality_report(rows, spark.createDataFrame([], "city string, snapshot date, id long")).first()
+    assert (report["null_price"], report["bad_price"]) == (2, 2)
