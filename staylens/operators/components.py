@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from staylens.operators.calendar import calendar_values
 from staylens.operators.graph import connected_components
 
 
@@ -49,6 +50,28 @@ def host_components(listings: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select("id", "component", "size")
 
 
+def component_bookings(listings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Nights and bookings of every group of tied listings, and its share of all bookings.
+
+    A listing's night is seen as in the latest snapshot that has it, and is
+    booked if no row there offers it. Listings without calendar rows count as
+    listings only; nights of unknown listings are left out.
+    """
+    # The greatest pair is the latest snapshot, with a free row before a taken one.
+    nights = calendar_values(calendar).groupBy("listing_id", "date").agg(
+        F.max(F.struct("snapshot", "is_available")).alias("seen"))
+    booked = (~F.col("seen.is_available")).cast("bigint")
+    per_listing = nights.groupBy(F.col("listing_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("nights"), F.sum(booked).alias("booked_nights"))
+    groups = host_components(listings).join(per_listing, "id", "left").groupBy("component").agg(
+        F.count(F.lit(1)).alias("listings"), F.coalesce(F.sum("nights"), F.lit(0)).alias("nights"),
+        F.coalesce(F.sum("booked_nights"), F.lit(0)).alias("booked_nights")).checkpoint()
+    everything = groups.agg(F.sum("booked_nights")).scalar()
+    return groups.withColumns({
+        "booked_share": F.try_divide("booked_nights", "nights"),
+        "market_share": F.try_divide(F.col("booked_nights"), everything)})
+
+
 UNIT_KEY = ["city", "host_id", "room_type", "accommodates", "neighbourhood", "name_key"]
 
 

@@ -592,6 +592,21 @@ SELECT id, component, count(*) OVER (PARTITION BY component)::BIGINT AS size FRO
 """
 
 
+def host_components_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of the booked nights each group of tied listings holds, to find large operators behind many listings."""
+    return COMP.component_bookings(_lst(spark, tables_dir), _cal(spark, tables_dir))
+
+
+HOST_COMPONENTS_WEIGHTED_SQL = f"""
+WITH v AS (SELECT *, rank() OVER (PARTITION BY listing_id, date ORDER BY snapshot DESC NULLS LAST) AS age FROM {CV}),
+n AS (SELECT listing_id, date, NOT bool_or(is_available) AS booked FROM v WHERE age = 1 GROUP BY ALL),
+g AS (SELECT component, count(DISTINCT c.id) AS listings, count(n.date) AS nights, count(*) FILTER (WHERE n.booked) AS booked_nights
+      FROM ({HOST_COMPONENTS_SQL}) c LEFT JOIN n ON n.listing_id = c.id GROUP BY component)
+SELECT *, booked_nights / nullif(nights, 0) AS booked_share,
+       booked_nights / nullif(sum(booked_nights) OVER (), 0) AS market_share FROM g
+"""
+
+
 def listing_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listing ids that probably post the same unit, grouped under the smallest id."""
     return COMP.listing_duplicates(_lst(spark, tables_dir))

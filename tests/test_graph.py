@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from staylens.operators.approx import sampled_calendar
-from staylens.operators.components import host_components
+from staylens.operators.components import component_bookings, host_components
 from staylens.operators.graph import connected_components
 
 
@@ -54,6 +54,24 @@ def test_long_chain_of_shared_hosts_and_blank_names(spark):
     assert found[902] == (902, 1) and found[903] == (903, 1)
 
 
+def test_groups_count_each_night_once_as_last_seen(spark):
+    # 1 and 2 share a host, 2 and 3 a name; 4 stands alone without a calendar, 5 alone with a free night.
+    listings = spark.createDataFrame([(1, 7, "a"), (2, 7, "Sea View"), (3, 8, " sea view"), (4, 9, "b"), (5, 10, None), (1, 7, "a")],
+                                     "id long, host_id long, name string")
+    rows = [(1, 1, "2022-03-01", "t"), (1, 2, "2022-03-01", "f"),  # free at first, then booked
+            (1, 1, "2022-03-02", "f"), (1, 2, "2022-03-02", "t"),  # free again
+            (2, 1, "2022-03-01", "f"), (2, 1, "2022-03-01", "f"),  # repeated row
+            (3, 2, "2022-03-01", "f"), (3, 2, "2022-03-01", "t"),  # a free row wins within a snapshot
+            (3, 1, "2022-03-09", None), (3, 1, "someday", "f"),
+            (5, 1, "2022-03-01", "t"), (77, 1, "2022-03-01", "f")]
+    calendar = spark.createDataFrame(rows, "listing_id long, month int, date string, available string").selectExpr(
+        "*", "'x' AS city", "make_date(2022, month, 1) AS snapshot", "'$1' AS price", "1 AS minimum_nights", "9 AS maximum_nights",
+        "timestamp'2022-01-02' AS loaded_at")
+    found = {tuple(r) for r in component_bookings(listings, calendar).collect()}
+    assert found == {(1, 3, 5, 3, 0.6, 1.0), (4, 1, 0, 0, None, 0.0), (5, 1, 1, 0, 0.0, 0.0)}
+    assert [tuple(r) for r in component_bookings(listings.filter("id = 4"), calendar).collect()] == [(4, 1, 0, 0, None, None)]
+
+
 def test_sample_does_not_depend_on_file_splits(spark, tmp_dir):
     path = f"{tmp_dir}/calendar"
     rows = spark.range(60_000).select(
