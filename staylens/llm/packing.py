@@ -11,7 +11,9 @@ lower bound on its sequences and certifies the group once its packing needs no
 more. A group keeps its full sequences. Those with gaps exchange documents:
 their pieces are dealt into fewer, new groups and best-fit decreasing runs
 again. A certified group only hands on its emptiest sequence, which other
-groups may fill. The number of groups falls every round until one is left.
+groups may fill. This ends when one group is left. Once a round saves hardly
+any sequences, exchanging more is in vain, and every group hands on its
+emptiest sequence only.
 
 Nulls and empty texts are one piece that holds the closing id. Rows with a
 repeated doc_id are packed each on its own. An empty table gives an empty
@@ -37,8 +39,9 @@ from staylens.session import checkpoint_root
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+ROUNDS = 1024  # more than there can be: each exchange but the last saves a fixed share of the first one's sequences
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
-PLACED = "key bigint, length bigint, sequence_id bigint, offset bigint, open boolean"
+PLACED = "key bigint, length bigint, sequence_id bigint, offset bigint, gaps boolean, emptiest boolean"
 
 
 def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, closing_id: int = 0) -> DataFrame:
@@ -110,54 +113,58 @@ def best_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, n
     return sequence, offset, np.array(free, np.int64)
 
 
-def pack_group(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pack one group; also tells which pieces lie in sequences that should be packed anew with other groups."""
+def pack_group(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Pack one group: each piece's sequence and offset, and whether that sequence has gaps
+    in a group that may need fewer, and whether it is the emptiest."""
     sequence, offset, free = best_fit_decreasing(sizes, capacity)
-    again = np.zeros(len(free), bool)
-    if len(free) > lower_bound(sizes, capacity):
-        again = free > 0
-    again[np.argmax(free)] |= free.max() > 0
-    return sequence, offset, again[sequence]
+    gaps = (free > 0) & (len(free) > lower_bound(sizes, capacity))
+    emptiest = (free > 0) & (np.arange(len(free)) == np.argmax(free))
+    return sequence, offset, gaps[sequence], emptiest[sequence]
 
 
-def packer(capacity: int, level: int, last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """The function that packs one group in the given round; the last round leaves no piece for another."""
+def packer(capacity: int, level: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """The function that packs one group in the given round."""
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("key", ignore_index=True)
-        sequence, offset, again = pack_group(group["length"].to_numpy(), capacity)
+        sequence, offset, gaps, emptiest = pack_group(group["length"].to_numpy(), capacity)
         # Unique over groups and rounds: the smallest key in the sequence, with the round.
-        name = group["key"].groupby(sequence).transform("min") * 64 + level + 1
+        name = group["key"].groupby(sequence).transform("min") * ROUNDS + level + 1
         return pd.DataFrame({"key": group["key"], "length": group["length"], "sequence_id": name,
-                             "offset": offset, "open": again & (not last)})
+                             "offset": offset, "gaps": gaps, "emptiest": emptiest})
 
     return run
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_rows: int = 20_000) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_rows: int = 20_000, least_saving: float = 0.01) -> DataFrame:
     """Add sequence_id and offset to pieces (doc_id, piece, start, length, ...).
 
     ``group_rows`` is the number of pieces that one task packs at a time, on
-    average; it bounds a task's memory, not the result.
+    average, in every round; it is raised to twice the capacity, so that no
+    group is a single sequence. Groups exchange documents as long as a round
+    saves the share ``least_saving`` of the sequences first exchanged.
     """
     spark = pieces.sparkSession
     checkpoint_root(spark)
     keyed = pieces.withColumn("key", F.monotonically_increasing_id()).checkpoint()
     waiting = keyed.filter(F.col("length") < capacity).select("key", "length")
     left, done, level = waiting.count(), [], 0
+    exchange, handed_on, first = True, None, None
     while left:
-        groups = -(-left // group_rows)
-        last = groups == 1
-
+        groups = -(-left // max(group_rows, 2 * capacity))
         dealt = waiting.withColumn("part", F.pmod(F.xxhash64("key", F.lit(level)), F.lit(groups)))
-        placed = dealt.groupBy("part").applyInPandas(packer(capacity, level, last), PLACED).checkpoint()
-        done.append(placed.filter(~F.col("open")).select("key", "sequence_id", "offset"))
-        waiting = placed.filter("open").select("key", "length")
-        before, left, level = left, waiting.count(), level + 1
-        if left > before // 2 and not last:
-            group_rows *= 2  # large gaps everywhere: pack the rest in fewer, larger groups
+        placed = dealt.groupBy("part").applyInPandas(packer(capacity, level), PLACED).checkpoint()
+        starts = F.col("offset") == 0
+        packed, with_gaps = placed.agg(F.count_if(starts), F.count_if(starts & (F.col("gaps") | F.col("emptiest")))).first()
+        if handed_on is not None:
+            exchange = exchange and handed_on - packed >= least_saving * first
+        again = F.lit(False) if groups == 1 else F.col("emptiest") | (F.col("gaps") & F.lit(exchange))
+        done.append(placed.filter(~again).select("key", "sequence_id", "offset"))
+        waiting = placed.filter(again).select("key", "length")
+        handed_on, first = with_gaps, first or with_gaps
+        left, level = waiting.count(), level + 1
     full = keyed.filter(F.col("length") >= capacity).select(
-        "key", (F.col("key") * 64).alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"))
+        "key", (F.col("key") * ROUNDS).alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"))
     for part in done:
         full = full.unionByName(part)
     return keyed.join(full, "key").drop("key")

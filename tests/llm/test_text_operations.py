@@ -61,6 +61,25 @@ def test_packing_places_every_piece_once(spark):
     assert packing.pack_documents(empty(spark), VOCABULARY).count() == 0
 
 
+@pytest.mark.parametrize("least, most, slack", [(1, 99, 1.03), (30, 39, 1.01), (1, 1, 1)])
+def test_packing_in_many_groups(spark, monkeypatch, least, most, slack):
+    # Sizes of 30 to 39 leave gaps everywhere that no exchange can fill. With all sizes, some of these small
+    # groups get more large pieces than others and are certified at more sequences.
+    rng = random.Random(6)
+    sizes = [rng.randint(least, most) for _ in range(6000)]
+    pieces = spark.createDataFrame(list(enumerate(sizes)), "doc_id long, length long")
+    dealt = []
+    packer = packing.packer
+    monkeypatch.setattr(packing, "packer", lambda capacity, level: dealt.append(level) or packer(capacity, level))
+    placed = packing.pack_pieces(pieces, capacity=100, group_rows=500).toPandas()
+    assert sorted(zip(placed["doc_id"], placed["length"])) == list(enumerate(sizes))
+    for _, part in placed.sort_values("offset").groupby("sequence_id"):
+        assert (part["offset"] == part["length"].cumsum() - part["length"]).all() and part["length"].sum() <= 100
+    together = len(packing.best_fit_decreasing(np.array(sizes), 100)[2])
+    assert placed["sequence_id"].nunique() <= slack * together
+    assert 1 < len(dealt) < 8
+
+
 def test_similar_groups_equal_all_pairs(spark):
     rng = random.Random(3)
     rows = ["", "  ", "one two", "One  TWO", "a b c d e", *ODD]
