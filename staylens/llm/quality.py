@@ -2,21 +2,27 @@
 
 Fixed rules reject texts with few words or much repetition. For the rest, a
 vector of transformed statistics is compared with a robust centre and
-covariance of its group: the minimum-covariance-determinant estimate. It
-starts from medians, then takes the three quarters of the group's rows nearest
-by Mahalanobis distance and estimates both anew, a few times over. Rows far
-outside are rejected: squared distances of normal rows follow a chi-square
-distribution, and the limit is its quantile. Groups are language and source; those with few rows are
-judged together.
+covariance of its group: the minimum-covariance-determinant estimate. From two
+starts, the medians and the plain estimate of all rows, it takes the three
+quarters of the group's rows nearest by Mahalanobis distance and estimates both
+anew, a few times over; the estimate with the smaller determinant counts. Rows
+far outside are rejected: squared distances of normal rows follow a chi-square
+distribution, and the limit is its quantile.
+
+Groups are language and source. The fewer rows a group has, the more its
+estimate leans on that of its language, and a language's on that of all rows,
+so verdicts don't jump as a group grows.
 
 All work is in Spark's own functions. Null and empty texts have no words and
 fail the fixed rules; null languages and sources form groups like any other
-value. Extra columns are ignored.
+value. Rows that repeat a doc_id are judged each on its own. An empty table
+gives an empty result; extra columns are ignored.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,30 +87,67 @@ def distance(centre: str, root: str) -> Column:
     return sum((value * value for value in solved[1:]), solved[0] * solved[0])
 
 
-def with_root(groups: DataFrame, covariance: dict[tuple[int, int], Column]) -> DataFrame:
-    """part, centre and root (rows of the covariance's Cholesky factor) of each group."""
-    size = len(STATISTICS)
-    for i in range(size):
+SIZE = len(STATISTICS)
+LEAST = [value**2 for value in STATISTICS.values()]
+INNER_VARIANCE = 0.673  # share of their variance that the inner three quarters of four normal variables show
+
+
+def lower_triangle(value: Callable[[int, int], Column]) -> Column:
+    """``value(i, j)`` for j up to i, as rows of a triangular matrix."""
+    return F.array(*[F.array(*[value(i, j) for j in range(i + 1)]) for i in range(SIZE)])
+
+
+def with_root(groups: DataFrame) -> DataFrame:
+    """Add root, the covariance's Cholesky factor."""
+    for i in range(SIZE):
         for j in range(i + 1):
-            value = covariance[i, j]
+            value = F.col("covariance")[i][j]
             for k in range(j):
                 value = value - F.col(f"root_{i}_{k}") * F.col(f"root_{j}_{k}")
             value = F.sqrt(F.greatest(value, F.lit(1e-12))) if i == j else value / F.col(f"root_{j}_{j}")
             groups = groups.withColumn(f"root_{i}_{j}", value)
-    root = F.array(*[F.array(*[F.col(f"root_{i}_{j}") for j in range(i + 1)]) for i in range(size)])
-    return groups.select("part", "centre", root.alias("root"))
+    root = lower_triangle(lambda i, j: F.col(f"root_{i}_{j}"))
+    return groups.withColumn("root", root).drop(*[f"root_{i}_{j}" for i in range(SIZE) for j in range(i + 1)])
 
 
-def estimate(rows: DataFrame) -> DataFrame:
-    """Centre and triangular root of the covariance of each group (part)."""
+def estimate(rows: DataFrame, shown: float) -> DataFrame:
+    """Centre and covariance of each part and start, from rows that show the share ``shown`` of the variance."""
     names = list(STATISTICS)
     means = [F.avg(name).alias(f"mean_{i}") for i, name in enumerate(names)]
-    shared = [F.covar_pop(names[i], names[j]).alias(f"cov_{i}_{j}") for i in range(len(names)) for j in range(i + 1)]
-    found = rows.groupBy("part").agg(*means, *shared)
-    # Three quarters of a normal sample, the inner ones, show about 0.6 of its variance.
-    covariance = {(i, j): F.coalesce(F.col(f"cov_{i}_{j}"), F.lit(0.0)) / 0.6 + (F.lit(least**2) if i == j else F.lit(0.0))
-                  for i, least in enumerate(STATISTICS.values()) for j in range(i + 1)}
-    return with_root(found.withColumn("centre", F.array(*[F.col(f"mean_{i}") for i in range(len(names))])), covariance)
+    shared = [F.covar_pop(names[i], names[j]).alias(f"cov_{i}_{j}") for i in range(SIZE) for j in range(i + 1)]
+    found = rows.groupBy("part", "start").agg(*means, *shared)
+    return found.select("part", "start", F.array(*[f"mean_{i}" for i in range(SIZE)]).alias("centre"), lower_triangle(
+        lambda i, j: F.col(f"cov_{i}_{j}") / shown + (LEAST[i] if i == j else 0.0)).alias("covariance"))
+
+
+def robust_estimates(rows: DataFrame, steps: int, inner: float) -> DataFrame:
+    """part, size, centre and covariance: the minimum-covariance-determinant estimate of each part."""
+    medians = rows.groupBy("part").agg(F.array(*[F.percentile_approx(name, 0.5) for name in STATISTICS]).alias("centre")).select(
+        "part", F.lit(0).alias("start"), "centre", lower_triangle(lambda i, j: F.lit(LEAST[i] if i == j else 0.0)).alias("covariance"))
+    found = with_root(medians.unionByName(estimate(rows.withColumn("start", F.lit(1)), 1.0))).checkpoint()
+    for _ in range(steps):
+        measured = rows.join(found, "part").select("part", "start", *STATISTICS, distance("centre", "root").alias("distance"))
+        edge = measured.groupBy("part", "start").agg(F.percentile_approx("distance", inner).alias("edge"))
+        inside = measured.join(edge, ["part", "start"]).filter(F.col("distance") <= F.col("edge"))
+        found = with_root(estimate(inside, INNER_VARIANCE)).checkpoint()
+    determinant = F.aggregate(F.sequence(F.lit(0), F.lit(SIZE - 1)), F.lit(1.0), lambda product, i: product * F.col("root")[i][i])
+    best = found.groupBy("part").agg(
+        F.min_by(F.struct("centre", "covariance"), F.struct(determinant, F.col("start"))).alias("best"))
+    return best.join(rows.groupBy("part").agg(F.count(F.lit(1)).alias("size")), "part").select("part", "size", "best.*")
+
+
+def lean(groups: DataFrame, wider: DataFrame, by: str, weight: int) -> DataFrame:
+    """Blend each group's estimate with its wider group's, which counts as ``weight`` rows."""
+    wide = wider.select(F.col("part").alias(by), F.col("centre").alias("wide_centre"), F.col("covariance").alias("wide_covariance"))
+    own = F.col("size") / (F.col("size") + weight)
+
+    def blend(value: Column, wide_value: Column) -> Column:
+        return own * value + (1 - own) * wide_value
+
+    return groups.join(wide, by).select(
+        *[name for name in groups.columns if name not in ("centre", "covariance")],
+        F.array(*[blend(F.col("centre")[i], F.col("wide_centre")[i]) for i in range(SIZE)]).alias("centre"),
+        lower_triangle(lambda i, j: blend(F.col("covariance")[i][j], F.col("wide_covariance")[i][j])).alias("covariance"))
 
 
 def distance_limit(normal: float) -> float:
@@ -115,30 +158,32 @@ def distance_limit(normal: float) -> float:
     return limit
 
 
-def judge_texts(docs: DataFrame, steps: int = 3, inner: float = 0.75, normal: float = 0.999, least_rows: int = 100) -> DataFrame:
+def judge_texts(docs: DataFrame, steps: int = 3, inner: float = 0.75, normal: float = 0.999, lean_rows: int = 10) -> DataFrame:
     """The statistics of every text with base_failed, distance and kept.
 
     A text is rejected if it lies farther out than the share ``normal`` of
-    normal rows; ``least_rows`` is the size from which a group is judged by itself.
+    normal rows. The estimate of a wider group counts as ``lean_rows`` rows in
+    that of a narrower one.
     """
     checkpoint_root(docs.sparkSession)
     n = F.greatest(F.col("n_words"), F.lit(1))
     chars = F.greatest(F.col("word_chars"), F.lit(1))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    language = F.xxhash64(F.lit("language"), "lang", F.col("lang").isNull())
+    group = F.xxhash64(F.lit("group"), "lang", "source", F.col("lang").isNull(), F.col("source").isNull())
     rows = text_statistics(docs).select(
         "*", failed.alias("base_failed"), F.log(n + F.lit(0.0)).alias("log_words"), F.log(chars / n).alias("log_length"),
-        F.sqrt(F.col("n_symbols") / chars).alias("symbols"), F.sqrt(F.col("n_repeat_words") / n).alias("repeats")).checkpoint()
-    key = F.xxhash64("lang", "source", F.col("lang").isNull(), F.col("source").isNull())
-    judged = rows.filter(~F.col("base_failed")).withColumn("key", key)
-    sizes = judged.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
-    judged = judged.join(sizes, "key").withColumn("part", F.when(F.col("size") >= least_rows, F.col("key")).otherwise(0)).drop("key", "size")
-    medians = judged.groupBy("part").agg(F.array(*[F.percentile_approx(name, 0.5) for name in STATISTICS]).alias("centre"))
-    start = {(i, j): F.lit(least**2 if i == j else 0.0) for i, least in enumerate(STATISTICS.values()) for j in range(i + 1)}
-    found = with_root(medians, start)
-    for _ in range(steps):
-        measured = judged.join(found, "part").withColumn("distance", distance("centre", "root"))
-        edge = measured.groupBy("part").agg(F.percentile_approx("distance", inner).alias("edge"))
-        found = estimate(measured.join(edge, "part").filter(F.col("distance") <= F.col("edge"))).checkpoint()
-    measured = judged.join(found, "part").select("doc_id", distance("centre", "root").alias("distance")).dropDuplicates(["doc_id"])
-    kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= distance_limit(normal))
-    return rows.drop(*STATISTICS).join(measured, "doc_id", "left").withColumn("kept", kept)
+        F.sqrt(F.col("n_symbols") / chars).alias("symbols"), F.sqrt(F.col("n_repeat_words") / n).alias("repeats"),
+        language.alias("language"), group.alias("group")).checkpoint()
+    judged = rows.filter(~F.col("base_failed"))
+    parts = judged.select(F.explode(F.array("group", "language", F.lit(0).cast("bigint"))).alias("part"), *STATISTICS)
+    found = robust_estimates(parts, steps, inner).checkpoint()
+    everything = found.filter("part = 0")
+    kinds = judged.select("group", "language").distinct()
+    languages = found.join(kinds.select(F.col("language").alias("part")).distinct(), "part").withColumn("all", F.lit(0).cast("bigint"))
+    groups = found.join(kinds.withColumnRenamed("group", "part"), "part")
+    blended = with_root(lean(groups, lean(languages, everything, "all", lean_rows), "language", lean_rows)).select(
+        F.col("part").alias("group"), "centre", "root").checkpoint()
+    measured = rows.join(blended, "group", "left").withColumn("distance", F.when(~F.col("base_failed"), distance("centre", "root")))
+    kept = ~F.col("base_failed") & (F.col("distance") <= distance_limit(normal))
+    return measured.withColumn("kept", F.coalesce(kept, F.lit(False))).drop(*STATISTICS, "language", "group", "centre", "root")

@@ -183,6 +183,22 @@ def test_licenses_quoted_in_part_only(spark):
     assert [found[i] for i in range(10)] == ["mit"] * 5 + [""] * 5
 
 
+def test_quality_verdicts_do_not_jump_with_group_size(spark):
+    # Texts of language b are full of symbols; one such text in language a is an outlier however many rows a has.
+    rng = random.Random(8)
+
+    def text(symbols):
+        words = [f"w{rng.randrange(9999)}" for _ in range(rng.randrange(40, 90))]
+        return " ".join(w + "$#" * (symbols and rng.random() < 0.7) for w in words)
+
+    for size in (60, 95, 105, 200):
+        rows = [(i, text(i % 2 == 1), "ab"[i % 2], "web") for i in range(2 * size)] + [(9999, text(True), "a", "web"), (9999, text(False), "a", "web")]
+        found = quality.judge_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+        assert len(found) == len(rows)
+        assert sorted((r["n_symbols"] > 0, r["kept"]) for r in found if r["doc_id"] == 9999) == [(False, True), (True, False)]
+        assert sum(r["kept"] for r in found) >= 0.97 * len(rows)
+
+
 def test_quality_statistics_and_outliers(spark):
     rng = random.Random(6)
     normal = [" ".join(f"w{rng.randrange(9999)}" for _ in range(rng.randrange(40, 90))) for _ in range(150)]
