@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions import cleaning as C
-from staylens.operators.calendar import calendar_values
+from staylens.operators.nights import listing_months
+from staylens.session import checkpoint_root
 
 KEY = ["city", "snapshot"]
 
@@ -38,10 +39,8 @@ def listing_features(listings: DataFrame, calendar: DataFrame | None = None) ->
         F.max("room_type").alias("room_type"),
     )
     if calendar is not None:
-        nights = calendar_values(calendar).groupBy(*KEY, F.col("listing_id").alias("id"), "date").agg(
-            F.max("is_available").alias("any_available"))
-        booked = nights.groupBy(*KEY, "id").agg(
-            F.avg((~F.col("any_available")).cast("double")).alias("booked_share"))
+        booked = listing_months(calendar).groupBy(*KEY, F.col("listing_id").alias("id")).agg(
+            (F.sum(F.bit_count("nights") - F.bit_count("free")) / F.sum(F.bit_count("nights"))).alias("booked_share"))
         per_id = per_id.join(booked, KEY + ["id"], "left")
     else:
         per_id = per_id.withColumn("booked_share", F.lit(None).cast("double"))
@@ -56,14 +55,17 @@ def listing_segments(listings: DataFrame, calendar: DataFrame, k: int = 6, seed:
 
     Features: log price, capacity, booked share (standardised) and room type
     (one-hot). Returns city, snapshot, id, segment and the features used.
+    They are computed once and kept in the checkpoint folder, since fitting
+    passes over them again and again.
     """
+    checkpoint_root(listings.sparkSession)
     feats = (listing_features(listings, calendar)
              .filter(F.col("price").isNotNull() & (F.col("price") > 0))
              .withColumns({
                  "log_price": F.log1p("price"),
                  "accommodates": F.coalesce("accommodates", F.lit(0.0)).cast("double"),
                  "booked_share": F.coalesce("booked_share", F.lit(0.0)),
-             }))
+             }).checkpoint())
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="room_type", outputCol="room_idx", handleInvalid="keep",
                       stringOrderType="alphabetAsc"),
