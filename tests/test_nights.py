@@ -2,7 +2,9 @@
 
 import datetime as dt
 
-from staylens.operators import models
+import pytest
+
+from staylens.operators import models, nights
 
 CALENDAR = "city string, snapshot date, listing_id long, date string, available string, price string, minimum_nights int, maximum_nights int, loaded_at timestamp"
 
@@ -23,3 +25,10 @@ def test_segment_features_are_computed_once(spark, capsys):
     capsys.readouterr()
     found.explain()
     assert "Aggregate" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("job", [nights.price_response])
+def test_nights_are_folded_before_the_shuffle(spark, capsys, job):
+    job(calendar(spark, dt.date(2023, 1, 30), "tfft")).explain()
+    plan = capsys.readouterr().out
+    assert "trunc" in plan and "REPARTITION_BY_COL" not in plan
