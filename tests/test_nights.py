@@ -27,7 +27,8 @@ def test_segment_features_are_computed_once(spark, capsys):
     assert "Aggregate" not in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("job", [nights.price_response, nights.inactive_listings, nights.forward_occupancy])
+@pytest.mark.parametrize("job", [
+    nights.price_response, nights.inactive_listings, nights.forward_occupancy, nights.most_booked_listings])
 def test_nights_are_folded_before_the_shuffle(spark, capsys, job):
     job(calendar(spark, dt.date(2023, 1, 30), "tfft")).explain()
     plan = capsys.readouterr().out
