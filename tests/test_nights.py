@@ -29,8 +29,14 @@ def test_segment_features_are_computed_once(spark, capsys):
 
 @pytest.mark.parametrize("job", [
     nights.price_response, nights.inactive_listings, nights.forward_occupancy, nights.most_booked_listings,
-    nights.availability_flips])
+    nights.availability_flips, nights.inferred_stays])
 def test_nights_are_folded_before_the_shuffle(spark, capsys, job):
     job(calendar(spark, dt.date(2023, 1, 30), "tfft")).explain()
     plan = capsys.readouterr().out
     assert "trunc" in plan and "REPARTITION_BY_COL" not in plan
+
+
+def test_a_stay_goes_on_into_the_next_month(spark):
+    stays = nights.inferred_stays(calendar(spark, dt.date(2023, 1, 30), "ffftf"))
+    found = sorted((row["start_date"], row["end_date"], row["nights"]) for row in stays.collect())
+    assert found == [(dt.date(2023, 1, 30), dt.date(2023, 2, 1), 3), (dt.date(2023, 2, 3), dt.date(2023, 2, 3), 1)]
