@@ -29,7 +29,7 @@ def test_segment_features_are_computed_once(spark, capsys):
 
 @pytest.mark.parametrize("job", [
     nights.price_response, nights.inactive_listings, nights.forward_occupancy, nights.most_booked_listings,
-    nights.availability_flips, nights.inferred_stays, nights.revenue_estimate])
+    nights.availability_flips, nights.inferred_stays, nights.revenue_estimate, nights.price_changes])
 def test_nights_are_folded_before_the_shuffle(spark, capsys, job):
     job(calendar(spark, dt.date(2023, 1, 30), "tfft")).explain()
     plan = capsys.readouterr().out
