@@ -5,6 +5,8 @@ import datetime as dt
 import pytest
 
 from staylens.operators import models, nights
+from staylens.operators.calendar import clean_calendar
+from staylens.operators.quality import calendar_quality_report
 
 CALENDAR = "city string, snapshot date, listing_id long, date string, available string, price string, minimum_nights int, maximum_nights int, loaded_at timestamp"
 
@@ -40,3 +42,31 @@ def test_a_stay_goes_on_into_the_next_month(spark):
     stays = nights.inferred_stays(calendar(spark, dt.date(2023, 1, 30), "ffftf"))
     found = sorted((row["start_date"], row["end_date"], row["nights"]) for row in stays.collect())
     assert found == [(dt.date(2023, 1, 30), dt.date(2023, 2, 1), 3), (dt.date(2023, 2, 3), dt.date(2023, 2, 3), 1)]
+
+
+RAW_CALENDAR = ("listing_id long, city string, snapshot date, date string, available string, price string, adjusted_price string, "
+            "minimum_nights int, maximum_nights int, loaded_at timestamp")
+
+
+def raw_calendar(spark, nights):
+    """Made-up calendar rows of one file, from (listing, date, price, day of arrival)."""
+    return spark.createDataFrame([(i, "x", dt.date(2021, 1, 1), date, "t", price, None, 1, 9, dt.datetime(2021, 2, arrived))
+                                  for i, date, price, arrived in nights], RAW_CALENDAR)
+
+
+def test_quality_report_tells_equal_rows_from_rows_of_one_night_without_shuffling_all(spark):
+    calendar = raw_calendar(spark, [
+        (1, "2021-01-01", "$5", 1), (1, "2021-01-01", "$5", 1), (1, "2021-01-01", "$5", 2), (1, "2021-01-01", "$6", 1),
+        (1, "2021-01-02", "", 1), (2, None, "five", 1), (2, None, "five", 1), (2, "2021-13-01", "$5", 1)])
+    report = calendar_quality_report(calendar, spark.createDataFrame([("x", dt.date(2021, 1, 1), 1)], "city string, snapshot date, id long"))
+    assert report.drop("city", "snapshot").first().asDict() == {
+        "rows": 8, "null_price": 1, "bad_price": 2, "bad_flag": 0, "null_date": 3, "repeated_rows": 2, "duplicate_keys": 4,
+        "orphan_rows": 3, "listings": 2}
+    assert "REPARTITION" not in report._jdf.queryExecution().toString()
+
+
+def test_clean_calendar_drops_unparseable_rows_without_writing_out_reasons(spark):
+    calendar = raw_calendar(spark, [(1, "2021-01-01", price, 1) for price in ("$$1,005.00", " $ 7 ", "8", "", "-$5", "$1e2", "$9,", None)])
+    clean = clean_calendar(calendar)
+    assert sorted(str(row["price"]) for row in clean.collect()) == ["1005.00", "7.00", "8.00", "9.00", "None", "None"]
+    assert "concat_ws" not in clean._jdf.queryExecution().toString()
