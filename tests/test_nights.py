@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from staylens.operators import models, nights
 from staylens.operators.calendar import clean_calendar
@@ -31,7 +32,8 @@ def test_segment_features_are_computed_once(spark, capsys):
 
 @pytest.mark.parametrize("job", [
     nights.price_response, nights.inactive_listings, nights.forward_occupancy, nights.most_booked_listings,
-    nights.availability_flips, nights.inferred_stays, nights.revenue_estimate, nights.price_changes])
+    nights.availability_flips, nights.inferred_stays, nights.revenue_estimate, nights.price_changes,
+    nights.unbookable_gaps])
 def test_nights_are_folded_before_the_shuffle(spark, capsys, job):
     job(calendar(spark, dt.date(2023, 1, 30), "tfft")).explain()
     plan = capsys.readouterr().out
@@ -44,6 +46,13 @@ def test_a_stay_goes_on_into_the_next_month(spark):
     assert found == [(dt.date(2023, 1, 30), dt.date(2023, 2, 1), 3), (dt.date(2023, 2, 3), dt.date(2023, 2, 3), 1)]
 
 
+def test_a_gap_goes_on_into_the_next_month(spark):
+    nightly = calendar(spark, dt.date(2023, 1, 29), "fttttf").withColumn("minimum_nights", F.lit(5))
+    found = [tuple(row)[3:] for row in nights.unbookable_gaps(nightly).collect()]
+    assert found == [(dt.date(2023, 1, 30), dt.date(2023, 2, 2), 4, 5, 200)]
+    assert nights.unbookable_gaps(nightly.filter("date <> '2023-02-03'")).isEmpty()
+
+
 RAW_CALENDAR = ("listing_id long, city string, snapshot date, date string, available string, price string, adjusted_price string, "
             "minimum_nights int, maximum_nights int, loaded_at timestamp")
 
