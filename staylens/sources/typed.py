@@ -1,9 +1,10 @@
 """Load raw snapshot files into typed listings and calendar tables.
 
 Files lie at ``<root>/<city>/<YYYY>-<MM>-<source>.csv.gz`` and order their
-columns as they like. Spark reads each file once, as unnamed text fields; the
-task that reads it takes the names from its first record and hands on the
-expected columns, a batch at a time. City and month come from the path.
+columns as they like. The first record of each file is read on its own and tells
+at which places the expected columns stand. Spark then reads all files as unnamed
+text fields, no more than the widest file has, and picks those places. City and
+month come from the path.
 
 Text stays as it is, white space and line breaks included. A field that is
 exactly empty, N/A, NA, NaN or null is null. In number columns commas separate
@@ -13,11 +14,13 @@ ends the job with an error that names both; a file without records gives no rows
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import gzip
+import io
 import sys
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -38,41 +41,25 @@ COLUMNS = {
     "calendar": {"listing_id": "bigint", "date": "string", "available": "string", "price": "string", "adjusted_price": "string",
                  "minimum_nights": "int", "maximum_nights": "int"},
 }
-MOST_FIELDS = {"listings": 256, "calendar": 32}
+HEAD = 1 << 16  # bytes of a packed file in which its first record ends
 
 
-def bind_by_name(records: DataFrame, columns: list[str]) -> DataFrame:
-    """``path`` and the named columns of ``records``: text fields after a path, the first record of each path being its header."""
-    width = len(records.columns) - 1
-
-    def places(header: list[str | None], path: str) -> list[int]:
-        if header[-1] is not None:
-            raise ValueError(f"{path} has {width} columns or more; raise the number of fields to read")
-        names = [name.lstrip("﻿") if name else name for name in header]
-        missing = [name for name in columns if name not in names]
-        if missing:
-            raise ValueError(f"{path} has no column {', '.join(missing)}")
-        return [names.index(name) for name in columns]
-
+def column_names(files: DataFrame) -> DataFrame:
+    """path (percent-encoded), city, snapshot and ``names``, the first record, of each binary file. Only the start of a file is unpacked."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, at = None, []
         for batch in batches:
-            paths = batch.column(0).dictionary_encode()
-            codes = paths.indices.to_numpy()
-            starts = [0, *(np.flatnonzero(np.diff(codes)) + 1).tolist(), len(codes)] if len(codes) else []
-            for start, stop in zip(starts, starts[1:]):
-                path = paths.dictionary[int(codes[start])].as_py()
-                if path != last:
-                    at = places([batch.column(i + 1)[start].as_py() for i in range(width)], path)
-                    last, start = path, start + 1
-                part = batch.slice(start, stop - start)
-                yield pa.RecordBatch.from_arrays([part.column(0), *(part.column(i + 1) for i in at)], ["path", *columns])
-
-    return records.mapInArrow(run, StructType([StructField(name, StringType()) for name in ["path", *columns]]))
-
-
-def load_snapshots(spark: SparkSession, root: str, source: str, wanted: list[tuple[str, dt.date]] | None = None,
-                   most_fields: int | None = None) -> DataFrame:
+            names = []
+            for head in batch.column("head"):
+                with gzip.open(io.BytesIO(head.as_py()), "rt", encoding="utf-8-sig", newline="") as text:
+                    names.append(next(csv.reader(text), []))
+            yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(names, pa.list_(pa.string()))], ["path", "names"])
+
+    heads = files.select(F.col("_metadata.file_path").alias("path"), F.substring("content", 1, HEAD).alias("head"))
+    city, snapshot, _ = path_labels("path")
+    return heads.mapInArrow(run, "path string, names array<string>").select("path", city, snapshot, "names")
+
+
+def load_snapshots(spark: SparkSession, root: str, source: str, wanted: list[tuple[str, dt.date]] | None = None) -> DataFrame:
     """Typed rows of every ``source`` file ('listings' or 'calendar') under ``root``, with city and snapshot.
 
     ``wanted`` lists the cities and months to load instead of all; one
@@ -88,21 +75,36 @@ def load_snapshots(spark: SparkSession, root: str, source: str, wanted: list[tup
     missing = sorted(f"{row['city']} {row['snapshot']:%Y-%m}" for row in files if row["path"] is None)
     if missing or not files:
         raise FileNotFoundError(f"no {source} file under {root} for {', '.join(missing) or 'any city'}")
-    fields = StructType([StructField(f"field{i}", StringType()) for i in range(most_fields or MOST_FIELDS[source])])
-    records = (spark.read.schema(fields).option("header", False).option("multiLine", True).option("escape", '"')
-               .option("enforceSchema", True).csv([row["path"] for row in files]))
-    types = COLUMNS[source]
-    text = bind_by_name(records.select(F.col("_metadata.file_path").alias("path"), "*"), list(types))
+
+    def read(kind: str, **options: object) -> DataFrame:
+        if wanted is not None:
+            return spark.read.load([row["path"] for row in files], kind, **options)
+        return spark.read.load(root, kind, pathGlobFilter=f"*-{source}.csv.gz", recursiveFileLookup=True, **options)
+
+    types, places, width = COLUMNS[source], [], 1
+    for path, city, snapshot, names in column_names(read("binaryFile")).filter("snapshot is not null").collect():
+        absent = [name for name in types if name not in names]
+        if names and absent:
+            raise ValueError(f"{path} has no column {', '.join(absent)}")
+        if names:
+            places.append((path, city, snapshot, [names.index(name) for name in types]))
+            width = max(width, len(names))
+    fields = StructType([StructField(f"field{i}", StringType()) for i in range(width)])
+    records = read("csv", schema=fields, header=True, multiLine=True, escape='"', enforceSchema=True)
+    given = records.select(F.col("_metadata.file_path").alias("path"), F.array(*fields.names).alias("fields"))
+    places = spark.createDataFrame(places, "path string, city string, snapshot date, places array<int>")
+    text = given.join(F.broadcast(places), "path").select(
+        *KEY, *[F.get("fields", F.col("places")[i]).alias(name) for i, name in enumerate(types)])
 
     def value(name: str, kind: str) -> F.Column:
         given = F.when(~F.col(name).isin(MISSING_TOKENS), F.col(name))
-        if kind != "string":
+        if kind != "string":  # most numbers are plain; the others cost far more to read
             number = F.translate(given, ",", "")
-            given = number.try_cast("double") if kind == "double" else number.try_cast("decimal(38,9)").try_cast(kind)
+            number = number if kind == "double" else number.try_cast("decimal(38,9)")
+            given = F.coalesce(given.try_cast(kind), number.try_cast(kind))
         return given.alias(name)
 
-    city, snapshot, _ = path_labels("path")
-    return text.select(city, snapshot, *(value(name, kind) for name, kind in types.items()))
+    return text.select(*KEY, *(value(name, kind) for name, kind in types.items()))
 
 
 def store_snapshots(spark: SparkSession, root: str, listings_path: str, calendar_path: str,

@@ -48,6 +48,14 @@ def test_a_missing_column_is_named_with_its_file(spark, tmp_dir):
         typed.load_snapshots(spark, tmp_dir, "calendar").collect()
 
 
+def test_files_may_have_any_number_of_further_columns(spark, tmp_dir):
+    names = [*(f"extra{i}" for i in range(300)), *typed.COLUMNS["calendar"]]
+    write(tmp_dir, "alpha", "2021-01-calendar.csv.gz", ",".join(names) + "\n" + "x," * 300 + '7,2021-01-31,t,$1,,"1,000",2.0\n')
+    write(tmp_dir, "alpha", "2021-02-calendar.csv.gz", ",".join(typed.COLUMNS["calendar"]) + "\n8,2021-02-28,f,,,3,4\n")
+    found = typed.load_snapshots(spark, tmp_dir, "calendar").select("snapshot", "listing_id", "available", "minimum_nights", "maximum_nights")
+    assert sorted(map(tuple, found.collect())) == [(JAN, 7, "t", 1000, 2), (FEB, 8, "f", 3, 4)]
+
+
 def test_only_stale_summaries_are_computed(spark, tmp_dir, monkeypatch):
     def tables(arrived: int, price: str):
         cal = [("a", m, 1, "2021-12-31", "t", price if m == FEB else "$10", dt.datetime(2021, 3, arrived if m == FEB else 1)) for m in (JAN, FEB)]
