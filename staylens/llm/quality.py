@@ -89,6 +89,7 @@ def distance(centre: str, root: str) -> Column:
 
 SIZE = len(STATISTICS)
 LEAST = [value**2 for value in STATISTICS.values()]
+FEW_GROUPS = 20_000  # estimates up to this number are sent to all tasks, so texts needn't be shuffled to meet them
 INNER_VARIANCE = 0.673  # share of their variance that the inner three quarters of four normal variables show
 
 
@@ -120,15 +121,21 @@ def estimate(rows: DataFrame, shown: float) -> DataFrame:
         lambda i, j: F.col(f"cov_{i}_{j}") / shown + (LEAST[i] if i == j else 0.0)).alias("covariance"))
 
 
+def beside(groups: DataFrame, few: bool) -> DataFrame:
+    """``groups`` for a join with texts, which stay where they are if there are few groups."""
+    return F.broadcast(groups) if few else groups
+
+
 def robust_estimates(rows: DataFrame, steps: int, inner: float) -> DataFrame:
     """part, size, centre and covariance: the minimum-covariance-determinant estimate of each part."""
     medians = rows.groupBy("part").agg(F.array(*[F.percentile_approx(name, 0.5) for name in STATISTICS]).alias("centre")).select(
         "part", F.lit(0).alias("start"), "centre", lower_triangle(lambda i, j: F.lit(LEAST[i] if i == j else 0.0)).alias("covariance"))
     found = with_root(medians.unionByName(estimate(rows.withColumn("start", F.lit(1)), 1.0))).checkpoint()
+    few = found.count() <= FEW_GROUPS
     for _ in range(steps):
-        measured = rows.join(found, "part").select("part", "start", *STATISTICS, distance("centre", "root").alias("distance"))
+        measured = rows.join(beside(found, few), "part").select("part", "start", *STATISTICS, distance("centre", "root").alias("distance"))
         edge = measured.groupBy("part", "start").agg(F.percentile_approx("distance", inner).alias("edge"))
-        inside = measured.join(edge, ["part", "start"]).filter(F.col("distance") <= F.col("edge"))
+        inside = measured.join(beside(edge, few), ["part", "start"]).filter(F.col("distance") <= F.col("edge"))
         found = with_root(estimate(inside, INNER_VARIANCE)).checkpoint()
     determinant = F.aggregate(F.sequence(F.lit(0), F.lit(SIZE - 1)), F.lit(1.0), lambda product, i: product * F.col("root")[i][i])
     best = found.groupBy("part").agg(
@@ -184,6 +191,6 @@ def judge_texts(docs: DataFrame, steps: int = 3, inner: float = 0.75, normal: fl
     groups = found.join(kinds.withColumnRenamed("group", "part"), "part")
     blended = with_root(lean(groups, lean(languages, everything, "all", lean_rows), "language", lean_rows)).select(
         F.col("part").alias("group"), "centre", "root").checkpoint()
-    measured = rows.join(blended, "group", "left").withColumn("distance", F.when(~F.col("base_failed"), distance("centre", "root")))
+    measured = rows.join(beside(blended, blended.count() <= FEW_GROUPS), "group", "left").withColumn("distance", F.when(~F.col("base_failed"), distance("centre", "root")))
     kept = ~F.col("base_failed") & (F.col("distance") <= distance_limit(normal))
     return measured.withColumn("kept", F.coalesce(kept, F.lit(False))).drop(*STATISTICS, "language", "group", "centre", "root")

@@ -110,3 +110,15 @@ def test_filter_audit_of_odd_tables(spark):
     assert (first["s"]["removed"], first["s"]["good_lost"], first["t"]["removed"], first["t"]["good_lost"]) == (2, 0, 1, 1)
     assert first["s"]["unique_fails"] == 2
     assert filter_audit.audit_filters(docs.limit(0), labels).count() == 0
+
+
+def test_texts_are_not_shuffled_to_meet_the_estimates_of_few_groups(spark):
+    docs = spark.createDataFrame([(i, " ".join(f"word{i + j}" for j in range(25 + i)), "en", "web") for i in range(12)],
+                                 "doc_id long, text string, lang string, source string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = quality.judge_texts(docs)._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
