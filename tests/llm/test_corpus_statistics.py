@@ -12,7 +12,7 @@ from itertools import permutations
 
 from pyspark.sql import functions as F
 
-from staylens.llm import filter_audit, resampling
+from staylens.llm import filter_audit, quality, resampling
 
 LETTERS = ["the", "Red", "house", "é́", "日本語", "x9", "A", "b", "word" * 12, "ÀB", "#", "it's", "$5"]
 
