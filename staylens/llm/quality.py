@@ -185,7 +185,7 @@ def judge_texts(docs: DataFrame, steps: int = 3, inner: float = 0.75, normal: fl
     judged = rows.filter(~F.col("base_failed"))
     parts = judged.select(F.explode(F.array("group", "language", F.lit(0).cast("bigint"))).alias("part"), *STATISTICS)
     found = robust_estimates(parts, steps, inner).checkpoint()
-    everything = found.filter("part = 0")
+    everything = F.broadcast(found.filter("part = 0"))  # one row; otherwise every partition of languages would meet every partition of it
     kinds = judged.select("group", "language").distinct()
     languages = found.join(kinds.select(F.col("language").alias("part")).distinct(), "part").withColumn("all", F.lit(0).cast("bigint"))
     groups = found.join(kinds.withColumnRenamed("group", "part"), "part")

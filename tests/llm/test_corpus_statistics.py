@@ -122,3 +122,23 @@ def test_texts_are_not_shuffled_to_meet_the_estimates_of_few_groups(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_estimates_lean_on_wider_groups_without_meeting_in_every_pair_of_partitions(spark):
+    docs = spark.createDataFrame([(i, " ".join(f"word{i + j}" for j in range(25 + i)), "en", "web") for i in range(12)],
+                                 "doc_id long, text string, lang string, source string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    spark.sparkContext.setJobGroup("quality estimates", "")
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        quality.judge_texts(docs)
+        tracker = spark.sparkContext.statusTracker()
+        stages = {stage for job in tracker.getJobIdsForGroup("quality estimates") for stage in tracker.getJobInfo(job).stageIds}
+        tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert 0 < max(tasks) <= 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
