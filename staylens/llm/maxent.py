@@ -45,6 +45,7 @@ CLASSES = 1 << LEVELS
 ENDINGS = 64  # classes by ending; the other classes are frequent words
 NODES = np.random.default_rng(7).integers(0, 2**31, CLASSES)  # a fixed hash of every inner node of the tree
 BLOCK = 8192  # weights that travel together
+STRIDE = 32_768  # tokens scored at once; features and choices take some hundred bytes for each
 STEP = 0.3
 END = b""
 
@@ -64,29 +65,41 @@ class Tokens:
     words: list[bytes]
     numbers: np.ndarray
     sizes: np.ndarray
-
-
-def read_tokens(batch: pa.RecordBatch, most: int = 8_000_000) -> Iterator[tuple[int, Tokens]]:
-    """Words between ASCII white space, A to Z in lower case, with an end mark after each text.
-
-    A batch is read some million bytes at a time; the first row of each part comes with it.
-    """
+    marks: tuple[np.ndarray, np.ndarray] | None = None
+
+    def word_marks(self, frequent: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+        """The hash and the class of every distinct word, computed once."""
+        if self.marks is None:
+            hashes = np.fromiter(map(zlib.crc32, self.words), np.uint64, len(self.words)) + np.uint64(1)
+            classes = np.fromiter((frequent[w] if w in frequent else ending_class(w) for w in self.words), np.int64, len(self.words))
+            self.marks = hashes, classes
+        return self.marks
+
+
+def split_tokens(texts: pa.Array) -> Tokens:
+    """Words between ASCII white space, A to Z in lower case, with an end mark after each text."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    words, text = lists.flatten(), pc.list_parent_indices(lists)
+    full = pc.not_equal(words, "")
+    coded = words.filter(full).dictionary_encode()
+    sizes = np.bincount(text.filter(full).to_numpy(), minlength=len(texts)) + 1
+    numbers = np.zeros(sizes.sum(), np.int64)
+    inner = np.ones(len(numbers), bool)
+    inner[np.cumsum(sizes) - 1] = False
+    numbers[inner] = coded.indices.to_numpy() + 1
+    return Tokens([END, *coded.dictionary.cast(pa.large_binary()).to_pylist()], numbers, sizes)
+
+
+def read_tokens(batch: pa.RecordBatch, most: int = 2_000_000) -> Iterator[tuple[int, Tokens]]:
+    """Tokens of a batch, read some million bytes at a time; the first row of each part comes with it."""
     column = batch.column("text").cast(pa.large_string())
     part = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False)) // most
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(column)]
     for start, stop in zip(cuts, cuts[1:]):
-        if start == stop:
-            continue
-        lists = pc.ascii_split_whitespace(pc.ascii_lower(column.slice(start, stop - start)))
-        words, text = lists.flatten(), pc.list_parent_indices(lists)
-        full = pc.not_equal(words, "")
-        coded = words.filter(full).dictionary_encode()
-        sizes = np.bincount(text.filter(full).to_numpy(), minlength=stop - start) + 1
-        numbers = np.zeros(sizes.sum(), np.int64)
-        inner = np.ones(len(numbers), bool)
-        inner[np.cumsum(sizes) - 1] = False
-        numbers[inner] = coded.indices.to_numpy() + 1
-        yield start, Tokens([END, *coded.dictionary.cast(pa.large_binary()).to_pylist()], numbers, sizes)
+        if start < stop:
+            tokens = split_tokens(column.slice(start, stop - start))
+            pa.default_memory_pool().release_unused()  # else the pool keeps what the split took, part after part
+            yield start, tokens
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -113,12 +126,13 @@ class MaxentModel:
     weights: np.ndarray
 
 
-def context_features(tokens: Tokens, frequent: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    """The class of every token, and the hashed features (tokens x 4) of what stands before it."""
-    hashes = np.fromiter(map(zlib.crc32, tokens.words), np.uint64, len(tokens.words)) + np.uint64(1)
-    classes = np.fromiter((frequent[w] if w in frequent else ending_class(w) for w in tokens.words), np.int64, len(tokens.words))
-    word, kind = hashes[tokens.numbers], classes[tokens.numbers]
-    place = np.arange(len(word)) - np.repeat(np.cumsum(tokens.sizes) - tokens.sizes, tokens.sizes)
+def context_features(tokens: Tokens, frequent: dict[bytes, int], start: int = 0, stop: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The class of every token from ``start`` to ``stop``, and the hashed features (tokens x 4) of what stands before it."""
+    hashes, classes = tokens.word_marks(frequent)
+    first = max(start - 3, 0)  # features reach back three tokens
+    numbers, begins = tokens.numbers[first:stop], np.cumsum(tokens.sizes) - tokens.sizes
+    word, kind, place = hashes[numbers], classes[numbers], np.arange(first, first + len(numbers))
+    place -= begins[np.searchsorted(begins, place, "right") - 1]
 
     def back(values: np.ndarray, by: int) -> np.ndarray:
         moved = np.roll(values, by)
@@ -131,7 +145,7 @@ def context_features(tokens: Tokens, frequent: dict[bytes, int]) -> tuple[np.nda
     for i, value in enumerate((last, last * np.uint64(0x9E3779B97F4A7C15) + before, before, three)):
         value = (value + np.uint64(i << 40)) * factor
         features[:, i] = (value ^ value >> np.uint64(32)) * factor >> np.uint64(33)
-    return kind, features
+    return kind[start - first :], features[start - first :]
 
 
 def choices(kind: np.ndarray, features: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -144,18 +158,15 @@ def choices(kind: np.ndarray, features: np.ndarray, weights: np.ndarray, bias: n
 
 def class_logs(kind: np.ndarray, features: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
     """Log10 of the probability of each token's class."""
-    logs = np.empty(len(kind))
-    for at in range(0, len(kind), 32_768):
-        _, odds, right = choices(kind[at : at + 32_768], features[at : at + 32_768], weights, bias)
-        logs[at : at + 32_768] = -np.logaddexp(0, np.where(right, -odds, odds)).sum(axis=1) / np.log(10)
-    return logs
+    _, odds, right = choices(kind, features, weights, bias)
+    return -np.logaddexp(0, np.where(right, -odds, odds)).sum(axis=1) / np.log(10)
 
 
-def take_steps(weights: np.ndarray, slope: np.ndarray, bias: np.ndarray, kind: np.ndarray, features: np.ndarray) -> None:
+def take_steps(weights: np.ndarray, slope: np.ndarray, bias: np.ndarray, tokens: Tokens, frequent: dict[bytes, int]) -> None:
     """Gradient steps over the tokens in order; a weight's steps get shorter the more it has moved."""
     size = max(len(weights) // 32, 256)
-    for at in range(0, len(kind), size):
-        places, odds, right = choices(kind[at : at + size], features[at : at + size], weights, bias)
+    for at in range(0, len(tokens.numbers), size):
+        places, odds, right = choices(*context_features(tokens, frequent, at, at + size), weights, bias)
         error = 1 / (1 + np.exp(-odds)) - right
         sums = np.bincount(places.ravel(), np.broadcast_to(error[:, None, :], places.shape).ravel(), len(weights)).astype(np.float32)
         slope += sums * sums
@@ -169,8 +180,8 @@ def train_round(docs: DataFrame, frequent: dict[bytes, int], bias: np.ndarray, w
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, slope = shared.value.copy(), np.zeros(len(shared.value), np.float32)
         for batch in batches:
-            for _, tokens in read_tokens(batch):
-                take_steps(own, slope, bias, *context_features(tokens, frequent))
+            for _, tokens in read_tokens(batch, most=8_000_000):  # the last step of each part is short, so parts are large
+                take_steps(own, slope, bias, tokens, frequent)
         own -= shared.value
         blocks = [at for at in range(0, len(own), BLOCK) if slope[at : at + BLOCK].any()]
         parts = [pa.array([values[at : at + BLOCK].tobytes() for at in blocks], pa.binary()) for values in (slope, own.astype(np.float16))]
@@ -251,10 +262,11 @@ def score_texts(docs: DataFrame, model: MaxentModel, most_copied: int = 2**16) -
         share, done = np.r_[top.column("share").to_numpy(), 0], TaskContext.get().partitionId() << 40
         for batch in batches:
             for start, tokens in read_tokens(batch):
-                kind, features = context_features(tokens, frequent)
                 texts, words = len(tokens.sizes), np.array([places.get(word, -1) for word in tokens.words])
                 text, place = np.repeat(np.arange(texts), tokens.sizes), words[tokens.numbers]
-                logs = class_logs(kind, features, weights, bias) + share[place]
+                logs = share[place]
+                for at in range(0, len(logs), STRIDE):
+                    logs[at : at + STRIDE] += class_logs(*context_features(tokens, frequent, at, at + STRIDE), weights, bias)
                 known, base_sum, score = (np.bincount(text, weights=value, minlength=texts) for value in (place >= 0, base[place], logs))
                 nothing = [pa.nulls(texts, kind) for kind in (pa.binary(), pa.int32())]
                 yield pa.RecordBatch.from_arrays(
@@ -262,8 +274,7 @@ def score_texts(docs: DataFrame, model: MaxentModel, most_copied: int = 2**16) -
                      pa.array(known.astype(np.int64)), pa.array(base_sum), pa.array(score)], [part.split()[0] for part in ROWS.split(", ")])
                 rare = np.flatnonzero(place < 0)
                 pairs, times = np.unique(tokens.numbers[rare] * texts + text[rare], return_counts=True)
-                first, kinds = pairs // texts, np.zeros(len(tokens.words), np.int32)
-                kinds[tokens.numbers] = kind
+                first, kinds = pairs // texts, tokens.word_marks(frequent)[1].astype(np.int32)
                 zeros = [pa.nulls(len(pairs), kind) for kind in (pa.int64(), pa.float64(), pa.float64())]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(pairs % texts + done), pa.nulls(len(pairs), pa.int64()), pa.array(tokens.words, pa.binary()).take(pa.array(first)),

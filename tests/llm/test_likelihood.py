@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -79,3 +80,25 @@ def test_likelihood_of_odd_tables(spark):
     assert maxent.score_texts(docs.limit(0), model).count() == 0
     untaught = maxent.score_texts(docs, maxent.fit_maxent(docs.limit(0))).collect()
     assert all(r["n_known"] == r["train_tokens"] == r["base_score"] == 0 and r["score"] < 0 for r in untaught)
+
+
+def test_memory_of_training_steps_does_not_grow_with_the_text():
+    def peak(n: int) -> int:
+        tokens = maxent.Tokens([b"", b"the", b"cat", b"ran"], np.arange(n) % 4, np.full(n // 4, 4))
+        weights, slope = np.zeros((2, 2**17), np.float32)
+        tracemalloc.start()
+        try:
+            maxent.take_steps(weights, slope, np.zeros(maxent.CLASSES, np.float32), tokens, {b"the": maxent.ENDINGS})
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(400_000) < 2 * peak(40_000)
+
+
+def test_features_of_a_stretch_equal_those_of_the_whole():
+    tokens = maxent.Tokens([b"", b"the", b"cat", b"ran"], np.array([1, 2, 3, 0, 0, 2, 0, 1, 1, 3, 2, 0]), np.array([4, 1, 2, 5]))
+    whole = maxent.context_features(tokens, {b"the": maxent.ENDINGS})
+    for size in (1, 2, 5):
+        parts = [maxent.context_features(tokens, {b"the": maxent.ENDINGS}, at, at + size) for at in range(0, 12, size)]
+        assert all((np.concatenate(part) == all_of_it).all() for part, all_of_it in zip(zip(*parts), whole))
