@@ -67,3 +67,12 @@ def test_results_do_not_depend_on_partitioning(spark, tables_dir):
     a = D.daily_summary(cal.repartition(1), lst.repartition(1))
     b = D.daily_summary(cal.repartition(13, "date"), lst.repartition(5))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_large_calendars_are_spread_over_more_tasks(spark, data_root, monkeypatch):
+    tables = os.path.join(data_root, "sf0.001")
+    usual = market.daily_market_all(spark, tables)
+    monkeypatch.setattr(D, "TASK_ROWS", calendar_days(spark, tables).count() // 20)
+    spread = market.daily_market_all(spark, tables)
+    assert "REPARTITION_BY_NUM" in _plan(spread) and "ShuffledHashJoin" in _plan(spread)
+    assert sorted(map(str, spread.collect())) == sorted(map(str, usual.collect()))
